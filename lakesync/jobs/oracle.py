@@ -1,0 +1 @@
+"""Reference SQL for DuckDB: what some jobs return, stated independently of Spark."""
