@@ -24,3 +24,10 @@ def source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def feed_path(tables_dir: str, name: str) -> str:
     return table_path(tables_dir, name)
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a job returns, kept in ``sql/<name>.sql`` beside the jobs."""
+    from pathlib import Path
+
+    return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()

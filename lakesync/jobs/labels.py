@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.times import timestamps_to_string
-from lakesync.jobs.common import VERSION_RANGE, feed_path, source
+from lakesync.jobs.common import VERSION_RANGE, feed_path, reference_sql, source
 from lakesync.operators import aggregates, columns, filters, sampling
 from lakesync.operators.windows import precombine as reduce_per_key
 from lakesync.plans import checks
@@ -256,3 +256,104 @@ def time_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_feed(spark, tables_dir).select(F.col("kafka_partition"), F.col("kafka_offset"), "payload")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+DECODED_LABEL_RECORDS_SQL = reference_sql("decoded_label_records")
+
+_LABEL_TIMES_AS_TEXT = ("REPLACE (CAST(adddatetime AS VARCHAR) AS adddatetime, "
+                        "CAST(deletedtime AS VARCHAR) AS deletedtime, CAST(updatetime AS VARCHAR) AS updatetime)")
+
+_LABEL_MERGE = """
+WITH base AS (
+  SELECT *, substr(CAST(updatetime AS VARCHAR), 1, 7) AS lake_pt FROM label_snapshot
+), valid AS (
+  SELECT * EXCLUDE (kafka_ts, payload, reason{drop}) FROM ({decoded}) WHERE reason IS NULL
+), cand AS (
+  SELECT *, 0 AS src, CAST(NULL AS INTEGER) AS kp, CAST(NULL AS BIGINT) AS ko
+  FROM base WHERE labelid IN (SELECT labelid FROM valid)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (kafka_partition, kafka_offset), substr(CAST(updatetime AS VARCHAR), 1, 7) AS lake_pt,
+         1 AS src, kafka_partition AS kp, kafka_offset AS ko
+  FROM valid
+), ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY labelid
+                       ORDER BY modifytimestamp DESC NULLS LAST, src DESC, kp DESC NULLS LAST, ko DESC NULLS LAST) AS rn,
+    bool_or(src = 0) OVER (PARTITION BY labelid) AS has_home,
+    first_value(lake_pt) OVER (PARTITION BY labelid ORDER BY src, modifytimestamp DESC NULLS LAST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS home_pt
+  FROM cand
+), merged AS (
+  SELECT * EXCLUDE (src, kp, ko, rn, has_home, home_pt, lake_pt),
+         CASE WHEN has_home THEN home_pt ELSE lake_pt END AS lake_pt
+  FROM ranked WHERE rn = 1
+  UNION ALL BY NAME
+  SELECT * FROM base WHERE labelid NOT IN (SELECT labelid FROM valid)
+)
+SELECT {columns} FROM merged
+"""
+
+# The label lake after the whole topic is merged: for each key with a valid record, the highest
+# version (null lowest), a record before a stored row on a tie, then the higher topic position;
+# a loaded key keeps the month of its highest-version stored row.
+LABEL_LAKE_AFTER_SYNC_SQL = _LABEL_MERGE.format(drop=", labelsource", decoded=DECODED_LABEL_RECORDS_SQL,
+                                                columns=f"* {_LABEL_TIMES_AS_TEXT}")
+
+# As above, with the added payload field ``labelsource`` kept as a trailing text column.
+LABEL_LAKE_WITH_ADDED_FIELD_SQL = _LABEL_MERGE.format(
+    drop="", decoded=DECODED_LABEL_RECORDS_SQL,
+    columns=f"* EXCLUDE (labelsource) {_LABEL_TIMES_AS_TEXT}, labelsource")
+
+VALID_LABEL_CHANGES_SQL = (f"SELECT * EXCLUDE (kafka_ts, payload, reason, labelsource) "
+                           f"FROM ({DECODED_LABEL_RECORDS_SQL}) WHERE reason IS NULL")
+
+BAD_LABEL_CHANGES_SQL = (f"SELECT kafka_partition, kafka_offset, payload, reason "
+                         f"FROM ({DECODED_LABEL_RECORDS_SQL}) WHERE reason IS NOT NULL")
+
+LATE_LABEL_CHANGES_SQL = f"""
+WITH valid AS (SELECT labelid, modifytimestamp FROM ({VALID_LABEL_CHANGES_SQL})),
+top AS (SELECT labelid, max(modifytimestamp) AS stored_version FROM label_snapshot GROUP BY labelid),
+per AS (
+  SELECT t.labelid, t.stored_version,
+         min(v.modifytimestamp) FILTER (WHERE v.modifytimestamp < t.stored_version) AS late_version,
+         max(v.modifytimestamp) AS change_top
+  FROM top t JOIN valid v ON v.labelid = t.labelid GROUP BY t.labelid, t.stored_version
+)
+SELECT labelid, stored_version, late_version, greatest(stored_version, change_top) AS kept_version
+FROM per WHERE late_version IS NOT NULL
+"""
+
+LABEL_SYNC_HEALTH_SQL = f"""
+WITH per AS (
+  SELECT labelid, count(*) AS n, count_if(sysevent = 'DELETE') AS d, max(modifytimestamp) AS mv
+  FROM ({LABEL_LAKE_AFTER_SYNC_SQL}) GROUP BY labelid
+)
+SELECT 'lake_rows' AS "check", CAST(sum(n) AS BIGINT) AS value FROM per
+UNION ALL SELECT 'distinct_keys', count(labelid) FROM per
+UNION ALL SELECT 'duplicate_keys', count_if(n > 1) FROM per
+UNION ALL SELECT 'deleted_rows', CAST(sum(d) AS BIGINT) FROM per
+UNION ALL SELECT 'max_version', max(mv) FROM per
+"""
+
+LABEL_RECONCILIATION_SQL = f"""
+WITH src AS (
+  SELECT * FROM label_snapshot
+  QUALIFY row_number() OVER (PARTITION BY labelid ORDER BY modifytimestamp DESC) = 1
+), c AS (
+  SELECT 'source' AS side, count(*) AS total_rows,
+         count_if(modifytimestamp BETWEEN 5700000000000 AND 5800000000000) AS range_rows FROM src
+  UNION ALL
+  SELECT 'full_copy', count(*), count_if(modifytimestamp BETWEEN 5700000000000 AND 5800000000000)
+  FROM label_snapshot
+  UNION ALL
+  SELECT 'lake', count(*), count_if(modifytimestamp BETWEEN 5700000000000 AND 5800000000000)
+  FROM ({LABEL_LAKE_AFTER_SYNC_SQL})
+)
+SELECT side, total_rows, range_rows,
+       total_rows - (SELECT total_rows FROM c WHERE side = 'source') AS total_diff,
+       range_rows - (SELECT range_rows FROM c WHERE side = 'source') AS range_diff
+FROM c
+"""
