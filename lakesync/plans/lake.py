@@ -49,7 +49,7 @@ from pyspark.sql import types as T
 
 from lakesync.functions.times import timestamps_to_string
 from lakesync.operators.columns import BATCH_ID, META_PREFIX, PARTITION, RECORD_KEY, derive_partition
-from lakesync.plans.files import path_exists
+from lakesync.plans.files import dynamic_partition_overwrite, path_exists
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.spec import IGNORE_LATE, KEEP, TableSpec
@@ -246,8 +246,8 @@ def overwrite_partitions(spark: SparkSession, table: LakeTable, rows: DataFrame,
     stored = with_meta(rows, spec, batch_id, pinned=True, seq=_seq(spec, rows))
     target = spark.table(table.name)
     stored = _conform(stored, target.schema)
-    (stored.write.option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table.name, overwrite=True))
+    with dynamic_partition_overwrite(spark):
+        stored.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table.name, overwrite=True)
     return read_table(spark, table)
 
 
@@ -428,8 +428,8 @@ def _apply_staged(spark: SparkSession, table: LakeTable, commit_id: str, affecte
     part = table.spec.partition_col
     schema = spark.table(table.name).schema
     staged = spark.read.schema(schema).parquet(table.staging(commit_id))
-    (staged.write.option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table.name, overwrite=True))
+    with dynamic_partition_overwrite(spark):
+        staged.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table.name, overwrite=True)
     present = {r[0] for r in staged.select(part).distinct().collect()}
     emptied = [p for p in affected if p not in present and p is not None]
     for p in emptied:

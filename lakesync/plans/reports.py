@@ -23,6 +23,7 @@ from lakesync.operators.joins import (
     code_lookup_join, daily_rate_join, delivered_refunds, effective_order_id, normalized_key_join,
     role_playing_join, top_item_bridge_join)
 from lakesync.operators.sets import union_distinct
+from lakesync.plans.files import dynamic_partition_overwrite
 
 # Shops that belong to the reporting company, without the junk names.
 REPORT_COMPANY = 6
@@ -198,7 +199,7 @@ def product_refund_counts(refunds: DataFrame) -> DataFrame:
 
 def write_by_day(spark: SparkSession, rows: DataFrame, path: str, day_col: str) -> DataFrame:
     """Write rows partitioned by day, replacing only the days present; read them back."""
-    (rows.repartition(F.col(day_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+    with dynamic_partition_overwrite(spark):
+        rows.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
     back = spark.read.schema(rows.schema).parquet(path)
     return back.select(*rows.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.plans.files import path_exists
+from lakesync.plans.files import dynamic_partition_overwrite, path_exists
 
 STATE_SCHEMA = ("state_key string, table_name string, offset_column string, value bigint, "
                 "checkpoint string, updated_at timestamp")
@@ -29,9 +29,10 @@ class StateStore:
                 None if value is None else int(value), checkpoint)]
         df = self.spark.createDataFrame(row, "state_key string, table_name string, offset_column string, "
                                              "value bigint, checkpoint string")
-        (df.withColumn("updated_at", F.current_timestamp()).select(*[c.split()[0] for c in STATE_SCHEMA.split(", ")])
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("state_key").parquet(self.path))
+        row_df = df.withColumn("updated_at", F.current_timestamp()).select(
+            *[c.split()[0] for c in STATE_SCHEMA.split(", ")])
+        with dynamic_partition_overwrite(self.spark):
+            row_df.coalesce(1).write.mode("overwrite").partitionBy("state_key").parquet(self.path)
 
     def get(self, table_name: str, offset_column: str):
         """The saved row, or None."""
