@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Folder name Spark gives the partition of null values.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (read-only check on the cluster's file system)."""
@@ -28,3 +32,23 @@ def dynamic_partition_overwrite(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def partition_dirs(spark: SparkSession, path: str, column: str) -> dict:
+    """``{partition value: folder}`` of the ``column=value`` folders directly under ``path``.
+
+    Folder names are unescaped the way Spark escapes them; the default
+    partition name stands for null.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            raw = name.split("=", 1)[1]
+            found[None if raw == DEFAULT_PARTITION else unquote(raw)] = status.getPath().toString()
+    return found

@@ -1,7 +1,8 @@
 """Keyed lake tables on plain Parquet, published in the Spark catalog.
 
 A lake table is a Parquet folder partitioned by one column and registered as
-an external catalog table; the catalog's partition list is what readers see.
+an external catalog table; the catalog's partitions, each with its folder,
+are what readers see.
 Each stored row carries metadata columns (prefix ``_lake_``) next to its data:
 
 * ``_lake_batch_id``   - the batch that wrote the row (0 for the full load),
@@ -26,12 +27,14 @@ Copy-on-write upsert (``upsert``):
    the affected partition *values* (bounded by the partition count);
 4. read only the affected partitions, drop the touched keys' old rows, add
    the winners, and write the result to a staging folder of this batch;
-5. overwrite just those partitions from the staging copy (dynamic partition
-   overwrite registers new partitions in the catalog) and drop partitions the
-   merge emptied.
+5. point those partitions of the catalog table at their staged folders
+   (new partitions are added) and drop partitions the merge emptied; the
+   rewritten rows are written once, and the swap is metadata only.
 
 A commit log records when a batch is staged and when it is applied, so a
-batch whose overwrite crashed is redone from its staging copy on restart.
+batch whose swap crashed is redone from its staging copy on restart.  The
+catalog (a metastore on a cluster) is the source of truth for which folder
+holds each partition.
 One writer per table is assumed; readers do not get snapshot isolation while
 an overwrite runs.
 """
@@ -40,6 +43,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,7 +53,7 @@ from pyspark.sql import types as T
 
 from lakesync.functions.times import timestamps_to_string
 from lakesync.operators.columns import BATCH_ID, META_PREFIX, PARTITION, RECORD_KEY, derive_partition
-from lakesync.plans.files import dynamic_partition_overwrite, path_exists
+from lakesync.plans.files import DEFAULT_PARTITION, dynamic_partition_overwrite, partition_dirs, path_exists
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.spec import IGNORE_LATE, KEEP, TableSpec
@@ -181,9 +185,13 @@ def saved_schema(spark: SparkSession, table: LakeTable) -> T.StructType:
 
 
 def snapshot_view(spark: SparkSession, table: LakeTable, view: str) -> DataFrame:
-    """Read the table's folder with its saved schema and register it as a temporary view."""
-    schema = saved_schema(spark, table)
-    rows = without_meta(spark.read.schema(schema).parquet(table.path), table.spec.partition_col)
+    """Register the table's current rows as a temporary view, under its saved schema.
+
+    The catalog holds the saved schema (widened by every added column) and
+    each partition's current folder.  A table the catalog does not know yet is
+    published from its folder and saved schema first.
+    """
+    rows = read_table(spark, table) if spark.catalog.tableExists(table.name) else publish(spark, table)
     rows.createOrReplaceTempView(view)
     return spark.table(view)
 
@@ -423,17 +431,40 @@ def resolve_incoming(shaped: DataFrame, spec: TableSpec) -> DataFrame:
     return latest_per_group(shaped, [spec.key], order)
 
 
+def catalog_partitions(spark: SparkSession, table: LakeTable) -> set:
+    """The partition values the catalog lists for the table."""
+    part = table.spec.partition_col
+    values = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table.name}").collect():
+        raw = row[0].split("=", 1)[1]
+        values.add(None if raw == DEFAULT_PARTITION else unquote(raw))
+    return values
+
+
+def _partition_clause(part: str, value) -> str:
+    return f"`{part}` = NULL" if value is None else f"`{part}` = '{_sql_text(value)}'"
+
+
 def _apply_staged(spark: SparkSession, table: LakeTable, commit_id: str, affected: list) -> list:
-    """Overwrite the affected partitions from the staging copy; drop emptied ones."""
+    """Point each affected partition at its staged folder; drop partitions the merge emptied.
+
+    The swap only changes catalog metadata, so the rewritten rows are written
+    once, and repeating it after a crash gives the same table.  Partition
+    folders it replaces stay on storage, unreferenced.
+    """
     part = table.spec.partition_col
-    schema = spark.table(table.name).schema
-    staged = spark.read.schema(schema).parquet(table.staging(commit_id))
-    with dynamic_partition_overwrite(spark):
-        staged.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table.name, overwrite=True)
-    present = {r[0] for r in staged.select(part).distinct().collect()}
-    emptied = [p for p in affected if p not in present and p is not None]
-    for p in emptied:
-        spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION (`{part}` = '{_sql_text(p)}')")
+    staged = partition_dirs(spark, table.staging(commit_id), part)
+    existing = catalog_partitions(spark, table)
+    for value, location in staged.items():
+        clause = _partition_clause(part, value)
+        if value in existing:
+            spark.sql(f"ALTER TABLE {table.name} PARTITION ({clause}) SET LOCATION '{_sql_text(location)}'")
+        else:
+            spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS PARTITION ({clause}) "
+                      f"LOCATION '{_sql_text(location)}'")
+    emptied = [p for p in affected if p not in staged]
+    for value in emptied:
+        spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({_partition_clause(part, value)})")
     spark.catalog.refreshTable(table.name)
     _record(spark, table, commit_id, "committed", affected)
     return emptied
