@@ -13,9 +13,8 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (read-only check on the cluster's file system)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
 @contextmanager
@@ -40,9 +39,7 @@ def partition_dirs(spark: SparkSession, path: str, column: str) -> dict:
     Folder names are unescaped the way Spark escapes them; the default
     partition name stands for null.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, fs = _fs(spark, path)
     if not fs.exists(root):
         return {}
     found = {}
@@ -52,3 +49,40 @@ def partition_dirs(spark: SparkSession, path: str, column: str) -> dict:
             raw = name.split("=", 1)[1]
             found[None if raw == DEFAULT_PARTITION else unquote(raw)] = status.getPath().toString()
     return found
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a state row, a commit record, a schema), replacing it."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None when it does not exist."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))

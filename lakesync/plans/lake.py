@@ -53,7 +53,8 @@ from pyspark.sql import types as T
 
 from lakesync.functions.times import timestamps_to_string
 from lakesync.operators.columns import BATCH_ID, META_PREFIX, PARTITION, RECORD_KEY, derive_partition
-from lakesync.plans.files import DEFAULT_PARTITION, dynamic_partition_overwrite, partition_dirs, path_exists
+from lakesync.plans.files import (
+    DEFAULT_PARTITION, dynamic_partition_overwrite, partition_dirs, read_text, write_text)
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.spec import IGNORE_LATE, KEEP, TableSpec
@@ -72,9 +73,6 @@ BROADCAST_KEYS_MAX = 2_000_000
 # Upper bound of rows per written file, so no file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-COMMIT_SCHEMA = "commit_id string, state string, partitions array<string>"
-
-
 class NullKeyError(ValueError):
     """A row without a record key was offered for writing."""
 
@@ -105,7 +103,7 @@ class LakeTable:
         return f"{self.admin}/quarantine"
 
     def schema_path(self) -> str:
-        return f"{self.admin}/schema"
+        return f"{self.admin}/schema.json"
 
     def state(self, spark: SparkSession) -> StateStore:
         return StateStore(spark, f"{self.admin}/state")
@@ -174,14 +172,12 @@ def read_table(spark: SparkSession, table: LakeTable) -> DataFrame:
 
 
 def save_schema(spark: SparkSession, table: LakeTable) -> None:
-    """Store the table's schema next to it, so a path reader never infers a narrower one."""
-    schema_json = spark.table(table.name).schema.json()
-    spark.createDataFrame([(schema_json,)], "value string").coalesce(1).write.mode("overwrite").text(
-        table.schema_path())
+    """Store the table's schema next to it, so a reader never infers a narrower one."""
+    write_text(spark, table.schema_path(), spark.table(table.name).schema.json())
 
 
 def saved_schema(spark: SparkSession, table: LakeTable) -> T.StructType:
-    return T.StructType.fromJson(json.loads(spark.read.text(table.schema_path()).first()[0]))
+    return T.StructType.fromJson(json.loads(read_text(spark, table.schema_path())))
 
 
 def snapshot_view(spark: SparkSession, table: LakeTable, view: str) -> DataFrame:
@@ -217,23 +213,34 @@ def evolve_schema(spark: SparkSession, table: LakeTable, incoming: T.StructType)
 # ---------------------------------------------------------------- writes
 
 
-def _check_keys(rows: DataFrame, key: str) -> None:
-    if rows.where(F.col(key).isNull()).limit(1).count() > 0:
+def _check_keys(rows: DataFrame, key: str, ordering: str | None = None):
+    """Fail on a null key; return the largest ordering value, found in the same pass."""
+    aggs = [F.count_if(F.col(key).isNull()).alias("null_keys")]
+    aggs.append(F.max(ordering).alias("top") if ordering else F.lit(None).alias("top"))
+    stats = rows.agg(*aggs).first()
+    if stats["null_keys"]:
         raise NullKeyError(f"rows without {key} cannot be written")
+    return stats["top"]
 
 
 def bulk_load(spark: SparkSession, table: LakeTable, rows: DataFrame, batch_id: int = 0,
               dedupe: bool = False) -> DataFrame:
+    return bulk_load_with_watermark(spark, table, rows, batch_id, dedupe)[0]
+
+
+def bulk_load_with_watermark(spark: SparkSession, table: LakeTable, rows: DataFrame, batch_id: int = 0,
+                             dedupe: bool = False):
     """Replace the table with ``rows`` (lake shape, partition column present).
 
     Duplicate keys are kept unless ``dedupe``.  A null key fails before
     anything is written, so the previous content stays.  Rows are range
     partitioned by (partition, key) and sorted, so each partition gets a few
     key-ordered files whose statistics let key lookups skip row groups.
+    Returns the rows read back and the largest ordering value of the input.
     """
     spec = table.spec
     part = spec.partition_col
-    _check_keys(rows, spec.key)
+    top = _check_keys(rows, spec.key, spec.ordering)
     if dedupe:
         from lakesync.operators.windows import precombine
 
@@ -245,7 +252,7 @@ def bulk_load(spark: SparkSession, table: LakeTable, rows: DataFrame, batch_id:
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("path", table.path)
      .saveAsTable(table.name))
     save_schema(spark, table)
-    return read_table(spark, table)
+    return read_table(spark, table), top
 
 
 def overwrite_partitions(spark: SparkSession, table: LakeTable, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -343,21 +350,17 @@ class UpsertResult:
 
 
 def _commit_state(spark: SparkSession, table: LakeTable, commit_id: str):
-    path = table.commits(commit_id)
-    if not path_exists(spark, path):
-        return None, []
-    rows = spark.read.schema(COMMIT_SCHEMA).json(path).collect()
-    states = {r["state"]: r for r in rows}
-    if "committed" in states:
-        return "committed", list(states["committed"]["partitions"] or [])
-    if "staged" in states:
-        return "staged", list(states["staged"]["partitions"] or [])
+    """("committed" | "staged" | None, affected partitions) of a batch in the commit log."""
+    for state in ("committed", "staged"):
+        text = read_text(spark, f"{table.commits(commit_id)}/{state}.json")
+        if text is not None:
+            return state, list(json.loads(text)["partitions"])
     return None, []
 
 
 def _record(spark: SparkSession, table: LakeTable, commit_id: str, state: str, partitions: list) -> None:
-    df = spark.createDataFrame([(commit_id, state, partitions)], COMMIT_SCHEMA)
-    df.coalesce(1).write.mode("append").json(table.commits(commit_id))
+    record = {"commit_id": commit_id, "state": state, "partitions": partitions}
+    write_text(spark, f"{table.commits(commit_id)}/{state}.json", json.dumps(record))
 
 
 def _in_partitions(part: str, values: list) -> Column:

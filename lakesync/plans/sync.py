@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.times import timestamps_to_string
-from lakesync.operators.aggregates import high_watermark
 from lakesync.operators.columns import wire_schema
-from lakesync.plans.lake import LakeTable, bulk_load, lake_table, read_table, to_lake_shape, upsert
+from lakesync.plans.lake import LakeTable, bulk_load_with_watermark, lake_table, read_table, to_lake_shape, upsert
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.sources import changes as topic
@@ -47,8 +46,7 @@ def full_load(spark: SparkSession, ws: Workspace, spec: TableSpec, source: DataF
     of the topic.
     """
     table = lake_table(ws, spec, name)
-    bulk_load(spark, table, to_lake_shape(source, spec))
-    mark = high_watermark(spark.table(table.name), spec.ordering).first()[0]
+    _, mark = bulk_load_with_watermark(spark, table, to_lake_shape(source, spec))
     table.state(spark).put(spec.name, spec.ordering, mark, checkpoint=table.new_checkpoint())
     registry(spark, ws).register(spec.topic or spec.name, wire_schema(source.schema))
     return table
@@ -163,7 +161,7 @@ def consume_published(spark: SparkSession, ws: Workspace, table: LakeTable, chec
     spec = table.spec
     schema = registry(spark, ws).latest(f"{spec.topic or spec.name}.wire")
     stream = topic.change_stream(spark, topic_path(ws, spec),
-                                 "primaryid bigint, key string, value string, poll_hi bigint")
+                                 f"{spec.offset_column} bigint, key string, value string, poll_hi bigint")
     return run_upsert_stream(table, stream, record_decoder(schema), checkpoint or stream_checkpoint(spark, table),
                              interval=interval)
 

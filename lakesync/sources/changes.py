@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.plans.files import path_exists
+from lakesync.plans.files import list_names, read_text, write_text
 
 # Shape of landed topic records: position, arrival time, topic, key, payload.
 FEED_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz, topic string, "
@@ -108,29 +108,31 @@ def parse_records(df: DataFrame, schema: T.StructType, value: str = "value") ->
 
 
 class SchemaRegistry:
-    """Registered record schemas per subject, stored as a small JSON table."""
+    """Registered record schemas per subject: one small JSON file per version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _versions(self, subject: str) -> list[int]:
+        names = list_names(self.spark, f"{self.path}/{subject}")
+        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+
     def register(self, subject: str, schema: T.StructType) -> T.StructType:
-        version = 1
-        if path_exists(self.spark, self.path):
-            current = self.spark.read.schema("subject string, version int, schema string").json(self.path)
-            last = current.where(F.col("subject") == subject).agg(F.max("version")).first()[0]
-            version = (last or 0) + 1
-        row = [(subject, version, schema.json())]
-        self.spark.createDataFrame(row, "subject string, version int, schema string").coalesce(1).write.mode(
-            "append").json(self.path)
+        """Store ``schema`` as the subject's next version and return the latest."""
+        versions = self._versions(subject)
+        if versions and self.latest(subject) == schema:
+            return schema
+        version = (versions[-1] if versions else 0) + 1
+        write_text(self.spark, f"{self.path}/{subject}/{version:08d}.json", schema.json())
         return self.latest(subject)
 
     def latest(self, subject: str) -> T.StructType:
-        rows = (self.spark.read.schema("subject string, version int, schema string").json(self.path)
-                .where(F.col("subject") == subject).orderBy(F.col("version").desc()).limit(1).collect())
-        if not rows:
+        versions = self._versions(subject)
+        if not versions:
             raise KeyError(f"no schema registered for {subject}")
-        return T.StructType.fromJson(json.loads(rows[0]["schema"]))
+        text = read_text(self.spark, f"{self.path}/{subject}/{versions[-1]:08d}.json")
+        return T.StructType.fromJson(json.loads(text))
 
 
 def wire_type_name(data_type: T.DataType) -> str:
