@@ -357,3 +357,45 @@ SELECT side, total_rows, range_rows,
        range_rows - (SELECT range_rows FROM c WHERE side = 'source') AS range_diff
 FROM c
 """
+
+
+def upsert_rewrite_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions a sync of the whole label topic would rewrite, with the rows and keys involved."""
+    stored = with_month(labels_source(spark, tables_dir))
+    changes = columns.derive_partition(decode_changes(spark, tables_dir), LABELS.partition_sql())
+    return checks.rewrite_plan(stored, changes, LABELS.key, LABELS.partition_col)
+
+
+def feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition of the label feed: records, offsets, arrivals and the longest arrival delay."""
+    return checks.feed_lag(decoded_feed(spark, tables_dir))
+
+
+UPSERT_REWRITE_PLAN_SQL = f"""
+WITH stored AS (SELECT labelid, substr(CAST(updatetime AS VARCHAR), 1, 7) AS lake_pt FROM label_snapshot),
+changes AS (
+  SELECT labelid, max(substr(CAST(updatetime AS VARCHAR), 1, 7)) AS own
+  FROM ({VALID_LABEL_CHANGES_SQL}) GROUP BY labelid
+),
+per_part AS (
+  SELECT s.lake_pt, count(*) AS stored_rows, count(c.labelid) AS touched_rows
+  FROM stored s LEFT JOIN changes c ON c.labelid = s.labelid GROUP BY s.lake_pt
+),
+new_keys AS (
+  SELECT own AS lake_pt, count(*) AS new_keys FROM changes
+  WHERE labelid NOT IN (SELECT labelid FROM stored) GROUP BY own
+)
+SELECT coalesce(p.lake_pt, n.lake_pt) AS lake_pt, coalesce(p.stored_rows, 0) AS stored_rows,
+       coalesce(p.touched_rows, 0) AS touched_rows, coalesce(n.new_keys, 0) AS new_keys,
+       coalesce(p.touched_rows, 0) > 0 OR coalesce(n.new_keys, 0) > 0 AS rewritten
+FROM per_part p FULL JOIN new_keys n ON p.lake_pt IS NOT DISTINCT FROM n.lake_pt
+"""
+
+FEED_LAG_SQL = f"""
+SELECT kafka_partition, count(*) AS records, count_if(reason IS NULL) AS valid_records,
+       min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       min(kafka_ts) AS first_arrival, max(kafka_ts) AS last_arrival,
+       max(CASE WHEN reason IS NULL THEN
+         CAST(floor(epoch(kafka_ts)) AS BIGINT) - CAST(floor(epoch(updatetime)) AS BIGINT) END) AS max_delay_seconds
+FROM ({DECODED_LABEL_RECORDS_SQL}) GROUP BY kafka_partition
+"""

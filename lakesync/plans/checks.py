@@ -92,3 +92,47 @@ def time_roundtrip(source: DataFrame, lake: DataFrame, keys: Sequence[str], colu
                  .alias(f"c{len(aggs) + 1}")]
     pairs = ", ".join(f"'{c}', c{2 * i}, c{2 * i + 1}" for i, c in enumerate(columns))
     return joined.agg(*aggs).selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, compared, mismatches)")
+
+
+def rewrite_plan(stored: DataFrame, changes: DataFrame, key: str, part: str) -> DataFrame:
+    """What a copy-on-write upsert of ``changes`` would rewrite, per partition.
+
+    ``stored`` is the table in lake shape, ``changes`` the change rows with their
+    own partition value.  A partition is rewritten when it stores a touched key
+    or receives a new key.  Per partition: stored rows, rows of touched keys,
+    new keys arriving, and whether it is rewritten.  Only keys and partition
+    values are shuffled.
+    """
+    change_keys = changes.select(key, F.col(part).alias("__own")).groupBy(key).agg(F.max("__own").alias("__own"))
+    stored_keys = stored.select(key, part)
+    per_part = stored_keys.join(change_keys.select(key, F.lit(1).alias("__touched")), key, "left").groupBy(part).agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.count("__touched").alias("touched_rows"))
+    new_keys = change_keys.join(stored_keys.select(key).distinct(), key, "left_anti").groupBy(
+        F.col("__own").alias(part)).agg(F.count(F.lit(1)).alias("new_keys"))
+    joined = per_part.join(new_keys, per_part[part].eqNullSafe(new_keys[part]), "full")
+    return joined.select(
+        F.coalesce(per_part[part], new_keys[part]).alias(part),
+        F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+        F.coalesce("touched_rows", F.lit(0)).cast("long").alias("touched_rows"),
+        F.coalesce("new_keys", F.lit(0)).cast("long").alias("new_keys"),
+    ).withColumn("rewritten", (F.col("touched_rows") > 0) | (F.col("new_keys") > 0))
+
+
+def feed_lag(decoded: DataFrame, time_col: str = "updatetime") -> DataFrame:
+    """Per topic partition: records, valid records, offset range, arrival range and the longest delay.
+
+    The delay is arrival time minus the record's own update time, in whole
+    seconds, over valid records.
+    """
+    delay = (epoch_seconds_of_wall_clock(F.col("kafka_ts"))
+             - epoch_seconds_of_wall_clock(F.col(f"__record.{time_col}")))
+    return decoded.groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("__valid")).alias("valid_records"),
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+        F.min("kafka_ts").alias("first_arrival"),
+        F.max("kafka_ts").alias("last_arrival"),
+        F.max(F.when(F.col("__valid"), delay)).alias("max_delay_seconds"),
+    )
