@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesync.sources.tables import read_source, table_path
 
-# The reference day of the reports and of the look-back checks.
+# The as-of day of the reports and of the look-back checks.
 REPORT_AS_OF = dt.date(2021, 1, 1)
 
 # Report window length in days.
@@ -26,7 +26,7 @@ def feed_path(tables_dir: str, name: str) -> str:
     return table_path(tables_dir, name)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what a job returns, kept in ``sql/<name>.sql`` beside the jobs."""
     from pathlib import Path
 

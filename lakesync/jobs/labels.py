@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.times import timestamps_to_string
-from lakesync.jobs.common import VERSION_RANGE, feed_path, reference_sql, source
+from lakesync.jobs.common import VERSION_RANGE, feed_path, expected_sql, source
 from lakesync.operators import aggregates, columns, filters, sampling
 from lakesync.operators.windows import precombine as reduce_per_key
 from lakesync.plans import checks
@@ -258,10 +258,10 @@ def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_feed(spark, tables_dir).select(F.col("kafka_partition"), F.col("kafka_offset"), "payload")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
-DECODED_LABEL_RECORDS_SQL = reference_sql("decoded_label_records")
+DECODED_LABEL_RECORDS_SQL = expected_sql("decoded_label_records")
 
 _LABEL_TIMES_AS_TEXT = ("REPLACE (CAST(adddatetime AS VARCHAR) AS adddatetime, "
                         "CAST(deletedtime AS VARCHAR) AS deletedtime, CAST(updatetime AS VARCHAR) AS updatetime)")

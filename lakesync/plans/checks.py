@@ -30,8 +30,8 @@ def table_health(df: DataFrame, key: str, ordering: str, marker: str = "sysevent
         "'deleted_rows', deleted_rows, 'max_version', max_version) AS (check, value)")
 
 
-def reconcile_counts(sides: Mapping[str, DataFrame], col: str, lo, hi, reference: str = "source") -> DataFrame:
-    """Total and in-range row counts per side, with each side's difference from the reference side.
+def reconcile_counts(sides: Mapping[str, DataFrame], col: str, lo, hi, baseline: str = "source") -> DataFrame:
+    """Total and in-range row counts per side, with each side's difference from the baseline side.
 
     A null version counts in the total, never in the range.
     """
@@ -41,8 +41,8 @@ def reconcile_counts(sides: Mapping[str, DataFrame], col: str, lo, hi, reference
         one = one.select(F.lit(name).alias("side"), "total_rows", "range_rows")
         counted = one if counted is None else counted.unionByName(one)
     whole = Window.partitionBy()  # a handful of rows, one per side
-    ref_total = F.max(F.when(F.col("side") == reference, F.col("total_rows"))).over(whole)
-    ref_range = F.max(F.when(F.col("side") == reference, F.col("range_rows"))).over(whole)
+    ref_total = F.max(F.when(F.col("side") == baseline, F.col("total_rows"))).over(whole)
+    ref_range = F.max(F.when(F.col("side") == baseline, F.col("range_rows"))).over(whole)
     return counted.select("side", "total_rows", "range_rows",
                           (F.col("total_rows") - ref_total).alias("total_diff"),
                           (F.col("range_rows") - ref_range).alias("range_diff"))
