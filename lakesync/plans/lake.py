@@ -233,9 +233,11 @@ def bulk_load_with_watermark(spark: SparkSession, table: LakeTable, rows: DataFr
     """Replace the table with ``rows`` (lake shape, partition column present).
 
     Duplicate keys are kept unless ``dedupe``.  A null key fails before
-    anything is written, so the previous content stays.  Rows are range
-    partitioned by (partition, key) and sorted, so each partition gets a few
-    key-ordered files whose statistics let key lookups skip row groups.
+    anything is written, so the previous content stays; that check and the
+    watermark read only two columns.  Rows are rebalanced by partition value
+    (adaptive execution splits a hot partition, even a single hot key, into
+    tasks of the advisory size) and sorted by key inside each file, so key
+    lookups can skip row groups by their statistics.
     Returns the rows read back and the largest ordering value of the input.
     """
     spec = table.spec
@@ -247,7 +249,7 @@ def bulk_load_with_watermark(spark: SparkSession, table: LakeTable, rows: DataFr
         rows = precombine(rows, spec.key, spec.ordering)
     stored = with_meta(rows, spec, batch_id, pinned=True)
     stored = stored.select(*stored_order(stored.columns, part))
-    (stored.repartitionByRange(F.col(part), F.col(spec.key)).sortWithinPartitions(part, spec.key)
+    (stored.hint("rebalance", part).sortWithinPartitions(part, spec.key)
      .write.mode("overwrite").format("parquet").partitionBy(part)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("path", table.path)
      .saveAsTable(table.name))
@@ -405,8 +407,10 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         keys = incoming.select(key)
         keys = F.broadcast(keys) if stats["n"] <= BROADCAST_KEYS_MAX else keys
 
+        # Copies collapse before any shuffle by key, so a key stored a million
+        # times costs one row per task here and in the merge below.
         narrow_cols = [key, ordering, SEQ, PINNED, part]
-        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi")
+        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi").dropDuplicates()
         decided = resolve_latest(narrow.withColumn(INCOMING, F.lit(0))
                                  .unionByName(incoming.select(*narrow_cols, INCOMING)), spec)
         affected = sorted({r[0] for r in narrow.select(part).union(decided.select(part)).distinct().collect()},
@@ -414,7 +418,7 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
 
         old = stored_all.where(_in_partitions(part, affected))
         old_kept = old.join(keys, key, "left_anti")
-        old_touched = old.join(keys, key, "left_semi").withColumn(INCOMING, F.lit(0))
+        old_touched = old.join(keys, key, "left_semi").dropDuplicates().withColumn(INCOMING, F.lit(0))
         winners = resolve_latest(old_touched.unionByName(incoming), spec).drop(INCOMING)
         new_content = old_kept.unionByName(winners.hint("rebalance", part))
         (new_content.select(*schema.names).write.mode("overwrite").partitionBy(part)
@@ -497,7 +501,7 @@ def merge_on_read(spark: SparkSession, table: LakeTable) -> DataFrame:
     log_schema = T.StructType(base.schema.fields + [T.StructField("batch", T.LongType(), True)])
     log = spark.read.schema(log_schema).parquet(table.log()).drop("batch").withColumn(INCOMING, F.lit(1))
     log_keys = log.select(spec.key).distinct()
-    touched = base.join(log_keys, spec.key, "left_semi").withColumn(INCOMING, F.lit(0))
+    touched = base.join(log_keys, spec.key, "left_semi").dropDuplicates().withColumn(INCOMING, F.lit(0))
     untouched = base.join(log_keys, spec.key, "left_anti")
     merged = untouched.unionByName(resolve_latest(touched.unionByName(log), spec).drop(INCOMING))
     return without_meta(merged, spec.partition_col)
