@@ -399,3 +399,26 @@ SELECT kafka_partition, count(*) AS records, count_if(reason IS NULL) AS valid_r
          CAST(floor(epoch(kafka_ts)) AS BIGINT) - CAST(floor(epoch(updatetime)) AS BIGINT) END) AS max_delay_seconds
 FROM ({DECODED_LABEL_RECORDS_SQL}) GROUP BY kafka_partition
 """
+
+
+def key_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label ids whose presence or highest version differs between the staged copy and the synced lake."""
+    _, table = synced_labels(spark, tables_dir)
+    return checks.key_differences(labels_source(spark, tables_dir), read_table(spark, table),
+                                  LABELS.key, LABELS.ordering)
+
+
+LABEL_KEY_DIFFERENCES_SQL = f"""
+WITH s AS (SELECT labelid, count(*) AS source_rows, max(modifytimestamp) AS source_version
+           FROM label_snapshot GROUP BY labelid),
+l AS (SELECT labelid, count(*) AS lake_rows, max(modifytimestamp) AS lake_version
+      FROM ({LABEL_LAKE_AFTER_SYNC_SQL}) GROUP BY labelid),
+j AS (
+  SELECT coalesce(s.labelid, l.labelid) AS labelid,
+    CASE WHEN l.labelid IS NULL THEN 'source_only' WHEN s.labelid IS NULL THEN 'lake_only'
+         WHEN s.source_version IS DISTINCT FROM l.lake_version THEN 'version_differs' END AS difference,
+    s.source_version, l.lake_version, coalesce(s.source_rows, 0) AS source_rows, coalesce(l.lake_rows, 0) AS lake_rows
+  FROM s FULL JOIN l ON s.labelid = l.labelid
+)
+SELECT * FROM j WHERE difference IS NOT NULL
+"""

@@ -136,3 +136,24 @@ def feed_lag(decoded: DataFrame, time_col: str = "updatetime") -> DataFrame:
         F.max("kafka_ts").alias("last_arrival"),
         F.max(F.when(F.col("__valid"), delay)).alias("max_delay_seconds"),
     )
+
+
+def key_differences(source: DataFrame, lake: DataFrame, key: str, ordering: str) -> DataFrame:
+    """Keys whose presence or highest version differs between the source and the lake.
+
+    Both sides are first reduced to one row per key (its row count and highest
+    version), so copies are never paired with copies.  ``difference`` is
+    ``source_only``, ``lake_only`` or ``version_differs``.
+    """
+    def per_key(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_rows"),
+                                   F.max(ordering).alias(f"{prefix}_version"))
+
+    joined = per_key(source, "source").join(per_key(lake, "lake"), key, "full")
+    difference = (F.when(F.col("lake_rows").isNull(), F.lit("source_only"))
+                  .when(F.col("source_rows").isNull(), F.lit("lake_only"))
+                  .when(~F.col("source_version").eqNullSafe(F.col("lake_version")), F.lit("version_differs")))
+    return (joined.withColumn("difference", difference).where(F.col("difference").isNotNull())
+            .select(key, "difference", "source_version", "lake_version",
+                    F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+                    F.coalesce("lake_rows", F.lit(0)).alias("lake_rows")))
