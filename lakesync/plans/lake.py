@@ -67,8 +67,9 @@ META_TYPES = {BATCH_ID: "bigint", RECORD_KEY: "string", PARTITION: "string", PIN
 INCOMING = "__incoming"
 
 # Change batches with at most this many keys are broadcast when matched
-# against the stored table; larger batches are shuffled with it instead.
-BROADCAST_KEYS_MAX = 2_000_000
+# against the stored table (about 50 MB of string keys); larger batches are
+# shuffled with it instead.
+BROADCAST_KEYS_MAX = 1_000_000
 
 # Upper bound of rows per written file, so no file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -410,11 +411,13 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         # Copies collapse before any shuffle by key, so a key stored a million
         # times costs one row per task here and in the merge below.
         narrow_cols = [key, ordering, SEQ, PINNED, part]
-        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi").dropDuplicates()
+        # The probe result (touched keys only) is kept, so the table is probed once.
+        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi").dropDuplicates().persist()
         decided = resolve_latest(narrow.withColumn(INCOMING, F.lit(0))
                                  .unionByName(incoming.select(*narrow_cols, INCOMING)), spec)
         affected = sorted({r[0] for r in narrow.select(part).union(decided.select(part)).distinct().collect()},
                           key=lambda v: (v is None, v))
+        narrow.unpersist()
 
         old = stored_all.where(_in_partitions(part, affected))
         old_kept = old.join(keys, key, "left_anti")
