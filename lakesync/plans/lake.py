@@ -408,12 +408,14 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         keys = incoming.select(key)
         keys = F.broadcast(keys) if stats["n"] <= BROADCAST_KEYS_MAX else keys
 
-        # Copies collapse before any shuffle by key, so a key stored a million
-        # times costs one row per task here and in the merge below.
-        narrow_cols = [key, ordering, SEQ, PINNED, part]
         # The probe result (touched keys only) is kept, so the table is probed once.
-        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi").dropDuplicates().persist()
-        decided = resolve_latest(narrow.withColumn(INCOMING, F.lit(0))
+        # Every stored row of a touched key is replaced, so its partitions are
+        # affected; the merge itself needs only the key's best stored row, taken
+        # with a group limit that trims each key inside every task before the
+        # shuffle (a key stored a million times costs one row per task).
+        narrow_cols = [key, ordering, SEQ, PINNED, part]
+        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi").persist()
+        decided = resolve_latest(best_stored(narrow, spec).withColumn(INCOMING, F.lit(0))
                                  .unionByName(incoming.select(*narrow_cols, INCOMING)), spec)
         affected = sorted({r[0] for r in narrow.select(part).union(decided.select(part)).distinct().collect()},
                           key=lambda v: (v is None, v))
@@ -421,7 +423,7 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
 
         old = stored_all.where(_in_partitions(part, affected))
         old_kept = old.join(keys, key, "left_anti")
-        old_touched = old.join(keys, key, "left_semi").dropDuplicates().withColumn(INCOMING, F.lit(0))
+        old_touched = best_stored(old.join(keys, key, "left_semi"), spec).withColumn(INCOMING, F.lit(0))
         winners = resolve_latest(old_touched.unionByName(incoming), spec).drop(INCOMING)
         new_content = old_kept.unionByName(winners.hint("rebalance", part))
         (new_content.select(*schema.names).write.mode("overwrite").partitionBy(part)
@@ -433,6 +435,18 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
     return UpsertResult(batch_id, int(stats["n"]), tuple(affected), tuple(emptied))
 
 
+def best_stored(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's best stored row: highest version, then highest position.
+
+    All stored rows of a key share its pinned flag, so the best row's
+    partition is also the key's home partition.
+    """
+    from lakesync.operators.windows import latest_per_group
+
+    order = [F.col(spec.ordering).desc_nulls_last(), F.col(SEQ).desc_nulls_last()]
+    return latest_per_group(stored, [spec.key], order)
+
+
 def resolve_incoming(shaped: DataFrame, spec: TableSpec) -> DataFrame:
     """Reduce shaped changes to one per key: highest version, then highest position."""
     from lakesync.operators.windows import latest_per_group
@@ -504,8 +518,9 @@ def merge_on_read(spark: SparkSession, table: LakeTable) -> DataFrame:
     log_schema = T.StructType(base.schema.fields + [T.StructField("batch", T.LongType(), True)])
     log = spark.read.schema(log_schema).parquet(table.log()).drop("batch").withColumn(INCOMING, F.lit(1))
     log_keys = log.select(spec.key).distinct()
-    touched = base.join(log_keys, spec.key, "left_semi").dropDuplicates().withColumn(INCOMING, F.lit(0))
+    touched = best_stored(base.join(log_keys, spec.key, "left_semi"), spec).withColumn(INCOMING, F.lit(0))
     untouched = base.join(log_keys, spec.key, "left_anti")
-    merged = untouched.unionByName(resolve_latest(touched.unionByName(log), spec).drop(INCOMING))
+    changes = resolve_incoming(log, spec)
+    merged = untouched.unionByName(resolve_latest(touched.unionByName(changes), spec).drop(INCOMING))
     return without_meta(merged, spec.partition_col)
 
