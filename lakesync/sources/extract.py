@@ -85,19 +85,27 @@ def poll_pages(spark: SparkSession, source: DataFrame, spec: TableSpec, state: S
     """Poll in pages of the ``page_size`` lowest offsets until a page comes back empty.
 
     Each page starts above the previous page's largest offset, and the offset
-    is saved after each page is written.  Returns every polled row's offset,
-    page number and the final offset.
+    is saved after each page is written.  A page's upper bound is the exact
+    ``page_size``-th offset above the last one, found without sorting the
+    column (see ``value_at_rank``); the page is then read as a plain parallel
+    range ``(last, bound]``, so no single task ever merges a page from every
+    task.  Offsets must be unique.  Returns every polled row's offset, page
+    number and the final offset.
     """
+    from lakesync.operators.aggregates import value_at_rank
+
     col = spec.offset_column
     last = state.value(spec.name, col, 0) if last is None else last
     page, paths = 1, []
     while True:
-        path = f"{out_path}/page={page}"
-        offset_page(source, col, last, page_size).select(col).write.mode("overwrite").parquet(path)
-        stats = spark.read.schema(f"{col} bigint").parquet(path).agg(F.count(F.lit(1)), F.max(col)).first()
-        if stats[0] == 0:
+        remaining = source.where(above(col, last))
+        n = remaining.count()
+        if n == 0:
             break
-        last = stats[1]
+        bound = value_at_rank(remaining, col, min(page_size, n), count=n)
+        path = f"{out_path}/page={page}"
+        remaining.where(F.col(col) <= F.lit(bound)).select(col).write.mode("overwrite").parquet(path)
+        last = bound
         state.put(spec.name, col, last)
         paths.append((page, path))
         page += 1

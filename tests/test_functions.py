@@ -205,3 +205,16 @@ def test_value_at_rank_is_exact(spark):
     for rank in range(1, len(values) + 1):
         assert aggregates.value_at_rank(df, "v", rank) == values[rank - 1]
     assert aggregates.lower_median(df, "v") == values[(len(values) + 1) // 2 - 1]
+
+
+def test_pages_cover_each_offset_once_in_order(spark, tmp_path):
+    from lakesync.plans.state import StateStore
+
+    offsets = [5, 1, 9, 12, 3, 7, 20, 15, 2, 11]
+    df = spark.createDataFrame([(o,) for o in offsets], "primaryid bigint")
+    state = StateStore(spark, str(tmp_path / "state"))
+    pages = extract.poll_pages(spark, df, ORDERS, state, str(tmp_path / "pages"), page_size=3, last=2)
+    got = sorted((r["primaryid"], r["page"], r["final_offset"]) for r in pages.collect())
+    above = sorted(o for o in offsets if o > 2)
+    assert got == [(o, i // 3 + 1, 20) for i, o in enumerate(above)]
+    assert state.value(ORDERS.name, "primaryid") == 20
