@@ -112,6 +112,9 @@ class LakeTable:
     def new_checkpoint(self) -> str:
         return f"{self.admin}/checkpoints/{uuid.uuid4().hex}"
 
+    def dropped(self) -> str:
+        return f"{self.admin}/dropped_partitions.json"
+
 
 def lake_table(ws: Workspace, spec: TableSpec, name: str | None = None) -> LakeTable:
     table = name or spec.name
@@ -273,6 +276,8 @@ def append_files(rows: DataFrame, table: LakeTable, batch_id: int) -> None:
     """Append rows straight into the table's folder, as an outside writer would.
 
     The catalog does not see new partitions until the table is published.
+    Partitions the library has already rewritten live in their staged
+    folders, so rows for those belong in ``insertInto`` instead.
     """
     spec = table.spec
     stored = with_meta(rows, spec, batch_id, pinned=True, seq=_seq(spec, rows))
@@ -287,7 +292,15 @@ def publish(spark: SparkSession, table: LakeTable) -> DataFrame:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {table.name} ({cols}) USING parquet "
                   f"PARTITIONED BY (`{table.spec.partition_col}`) LOCATION '{table.path}'")
-    spark.catalog.recoverPartitions(table.name)
+    # Register folders the catalog does not list yet.  Listed partitions keep
+    # their folders (a merge may have moved them to staged ones), and
+    # partitions a merge emptied stay dropped.
+    part = table.spec.partition_col
+    known = catalog_partitions(spark, table) | _dropped_partitions(spark, table)
+    for value, location in partition_dirs(spark, table.path, part).items():
+        if value not in known:
+            spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS PARTITION ({_partition_clause(part, value)}) "
+                      f"LOCATION '{_sql_text(location)}'")
     spark.catalog.refreshTable(table.name)
     return read_table(spark, table)
 
@@ -489,11 +502,19 @@ def _apply_staged(spark: SparkSession, table: LakeTable, commit_id: str, affecte
     emptied = [p for p in affected if p not in staged]
     for value in emptied:
         spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({_partition_clause(part, value)})")
+    dropped = (_dropped_partitions(spark, table) | set(emptied)) - set(staged)
+    write_text(spark, table.dropped(), json.dumps(sorted(dropped, key=lambda v: (v is None, v))))
     spark.catalog.refreshTable(table.name)
     _record(spark, table, commit_id, "committed", affected)
     return emptied
 
 
+def _dropped_partitions(spark: SparkSession, table: LakeTable) -> set:
+    """Partitions a merge emptied; their old folders must not come back on publishing."""
+    text = read_text(spark, table.dropped())
+    return set(json.loads(text)) if text else set()
+
+
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 

@@ -196,3 +196,13 @@ def test_type_change_is_rejected(spark):
     change = rows(spark, [(2, 1, "Jan", "n")]).withColumn("x", F.lit(1))
     with pytest.raises(lake.SchemaChangeError):
         lake.upsert(spark, table, change, 1, evolve=True)
+
+
+def test_publishing_after_a_move_does_not_bring_back_the_emptied_partition(spark):
+    table = stored(spark, SPEC.with_options(on_partition_change=MOVE))
+    lake.upsert(spark, table, rows(spark, [(1, 6, "Feb", "b")]), 1)
+    lake.publish(spark, table)
+    assert content(spark, table) == [(1, 6, "Feb", "b")]
+    lake.upsert(spark, table, rows(spark, [(1, 7, "Jan", "c")]), 2)
+    lake.publish(spark, table)
+    assert content(spark, table) == [(1, 7, "Jan", "c")]
