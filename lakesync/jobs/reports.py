@@ -202,7 +202,7 @@ def distribute_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = source(spark, tables_dir, "order_items")
     sampling.distribute_by(items, "part_dt").write.mode("overwrite").partitionBy("part_dt").parquet(path)
     back = spark.read.schema(items.schema).parquet(path)
-    files = back.select("part_dt", F.input_file_name().alias("__file")).groupBy("part_dt").agg(
+    files = back.select("part_dt", F.col("_metadata.file_path").alias("__file")).groupBy("part_dt").agg(
         F.count_distinct("__file").cast("int").alias("files"))
     return back.join(files, back["part_dt"].eqNullSafe(files["part_dt"]), "left").drop(files["part_dt"]).select(
         *items.columns, "files")
