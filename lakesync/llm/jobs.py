@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import byte_bpe, packing, token_files
+from lakesync.llm import byte_bpe, minhash, packing, token_files
 from lakesync.sources.tables import read_source
 
 
@@ -35,3 +35,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read_source(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents that share at least three quarters of their five-word shingles."""
+    return minhash.near_duplicates(read_source(spark, tables_dir, "documents"))
