@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import byte_bpe, minhash, packing, token_files
+from lakesync.llm import byte_bpe, minhash, neighbour_graph, packing, projection_forest, token_files
 from lakesync.sources.tables import read_source
 
 
@@ -40,3 +40,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that share at least three quarters of their five-word shingles."""
     return minhash.near_duplicates(read_source(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return projection_forest.nearest(read_source(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all embeddings of a label whose cosine is at least 0.98."""
+    return neighbour_graph.near_duplicate_vectors(read_source(spark, tables_dir, "embeddings"))
