@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import byte_bpe, minhash, neighbour_graph, packing, projection_forest, token_files
+from lakesync.llm import byte_bpe, minhash, neighbour_graph, packing, projection_forest, token_files, url_rules
 from lakesync.sources.tables import read_source
 
 
@@ -50,3 +50,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all embeddings of a label whose cosine is at least 0.98."""
     return neighbour_graph.near_duplicate_vectors(read_source(spark, tables_dir, "embeddings"))
+
+
+# Host, path and verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The URL rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read_source(spark, tables_dir, "pages"), rules)
