@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import byte_bpe, minhash, neighbour_graph, packing, projection_forest, token_files, url_rules
+from lakesync.llm import byte_bpe, lattice_model, minhash, neighbour_graph, packing, projection_forest, token_files, url_rules
 from lakesync.sources.tables import read_source
 
 
@@ -60,3 +60,10 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URL rule and verdict of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge(read_source(spark, tables_dir, "pages"), rules)
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a model learnt from six sevenths of them."""
+    train = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scored = lattice_model.score(read_source(spark, tables_dir, "documents"), train, tokenizer_file("piece_bpe_32k.model"))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
