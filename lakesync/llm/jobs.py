@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import byte_bpe, lattice_model, minhash, neighbour_graph, packing, projection_forest, token_files, url_rules
+from lakesync.llm import (
+    byte_bpe,
+    lattice_model,
+    minhash,
+    neighbour_graph,
+    packing,
+    projection_forest,
+    quality,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from lakesync.sources.tables import read_source
 
 
@@ -67,3 +78,22 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     scored = lattice_model.score(read_source(spark, tables_dir, "documents"), train, tokenizer_file("piece_bpe_32k.model"))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def held_out() -> Column:
+    """Whether a document's label is held out from both classifiers, as one in five is."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels that are not held out."""
+    labels = read_source(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(read_source(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learnt from the labels that are not held out."""
+    labels = read_source(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(read_source(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

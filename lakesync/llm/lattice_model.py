@@ -4,7 +4,8 @@ A word is any sequence of vocabulary pieces that spells it.  Its probability is
 the sum over all such segmentations, which a forward recursion takes in log
 space; a text's is the product over its words and its end.  The vocabulary is an
 existing one, with single bytes as pieces, so every text can be spelled.  How
-likely each piece is comes from the training documents.
+likely each piece is comes from the training documents, whose whole words are
+pieces as well.
 
 Every distinct word is scored once.  Frequent words reach the documents by
 broadcast, all others by a join.
@@ -27,6 +28,9 @@ from lakesync.llm.storage import saved
 
 WORD_START = "▁".encode()
 
+# Taken off each training word's count and given to its spellings from the vocabulary (absolute discounting).
+DISCOUNT = 0.75
+
 # Words that are looked up in every task instead of being joined, at most.
 FREQUENT_WORDS = 100_000
 
@@ -108,8 +112,8 @@ def count_words(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
 
 
-def fit(words: DataFrame, n_texts: int, vocabulary_path: str) -> tuple[np.ndarray, float]:
-    """Log probabilities of the vocabulary's pieces and of a text's end, from how often training words use them."""
+def fit(words: DataFrame, vocabulary_path: str) -> np.ndarray:
+    """Log probabilities of the vocabulary's pieces, from how often training words use them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(vocabulary_path)
         total = np.zeros(vocabulary.get_piece_size())
@@ -124,8 +128,7 @@ def fit(words: DataFrame, n_texts: int, vocabulary_path: str) -> tuple[np.ndarra
     counts = np.full(load_vocabulary(vocabulary_path).get_piece_size(), 0.1)
     for r in rows:
         counts[r.piece] += r.n
-    total = counts.sum() + n_texts + 1
-    return np.log(counts / total), math.log((n_texts + 1) / total)
+    return np.log(counts / counts.sum())
 
 
 def score(docs: DataFrame, train: Column, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,19 +143,26 @@ def score(docs: DataFrame, train: Column, vocabulary_path: str, id_col: str = "d
                        F.coalesce(train, F.lit(False)).alias("train"), F.monotonically_increasing_id().alias("row"))
     counted = saved(count_words(rows), "words")
     n_texts = rows.where("train").count()
-    log_p, log_end = fit(counted, n_texts, vocabulary_path)
+    log_pieces = fit(counted, vocabulary_path)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(piece_bytes(load_vocabulary(vocabulary_path)), log_p)
+        lattice = Lattice(piece_bytes(load_vocabulary(vocabulary_path)), log_pieces)
         for batch in batches:
             found = [lattice.log_probability(w) / math.log(10) for w in batch.column(0).to_pylist()]
             yield batch.append_column("log_p", pa.array(found, pa.float64()))
 
-    words = saved(counted.mapInArrow(spell, "word binary, n long, n_all long, log_p double"), "scored-words")
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
+    totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
     n_tokens, n_distinct = totals.n + n_texts, totals.distinct + (n_texts > 0)
     log_total = math.log10(n_tokens + n_distinct + 1)
 
+    # All words but the end together have the probability that the end leaves.
+    spelled = DISCOUNT * totals.distinct / totals.n if totals.n else 1.0
+    whole = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / max(totals.n, 1)
+    log_p = F.when(F.col("n") > 0, F.log10(whole + spelled * F.pow(F.lit(10.0), "log_p"))).otherwise(F.col("log_p") + math.log10(spelled))
+    log_end = math.log10((n_texts + 1) / (n_tokens + 2))
+    words = saved(counted.mapInArrow(spell, "word binary, n long, n_all long, log_p double")
+                  .withColumn("log_p", log_p + math.log10(1 - 10 ** log_end)), "scored-words")
+
     # The count from which on words are frequent, to an eighth of a power of two.
     step = F.floor(8 * F.log2("n_all")).cast("int")
     least, n_frequent = None, 0
@@ -197,4 +207,4 @@ def score(docs: DataFrame, train: Column, vocabulary_path: str, id_col: str = "d
         "doc_id", "train", "n_tokens", (F.col("n_known") + int(n_texts > 0)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + math.log10(n_texts + 1) - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("log_words") + log_end / math.log(10)).alias("score"))
+        (F.col("log_words") + log_end).alias("score"))
