@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from lakesync.llm.chunks import SPACED_CHUNKS, ChunkEncoder
+from lakesync.llm.chunks import SPACED_CHUNKS, ChunkEncoder, in_slices
 
 # Words with at most one leading space, numbers, other symbols, white space; each match is encoded by itself.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -38,7 +38,7 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self.left_edge = lru_cache(maxsize=None)(lambda token: self._edge(token, 0))
         self.right_edge = lru_cache(maxsize=None)(lambda token: self._edge(token, 1))
-        self.adjacent = lru_cache(maxsize=500_000)(self._adjacent)
+        self.adjacent = lru_cache(maxsize=200_000)(self._adjacent)
 
     def merged(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Join the lowest-ranked neighbours, the first of equals, until none can be joined or so few parts are left."""
@@ -166,7 +166,7 @@ def text_encoder(ranks_path: str) -> ChunkEncoder:
                 known[piece] = array("I", prefixes.ids()).tobytes()
         return [b"".join([known[m] for m in found]) for found in matches]
 
-    return ChunkEncoder(encode_chunks, SPACED_CHUNKS)
+    return ChunkEncoder(encode_chunks, SPACED_CHUNKS, cached=350_000)
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,7 +177,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(ranks_path)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = encoder.encode_all(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -189,7 +189,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that the ids stand for, to the rows of :func:`encode`; null ids give no bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-        for batch in batches:
+        for batch in in_slices(batches):
             decoded = [b"".join([tokens[i] for i in memoryview(ids.as_py() or b"").cast("I")]) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -47,6 +47,13 @@ LONGEST_CACHED = 64
 GROUP_CHARS = 2_000_000
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that fewer results are held at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 class ChunkEncoder:
     """Encodes texts as little-endian 32-bit ids, asking ``encode`` only for chunks that are not kept."""
 
