@@ -254,10 +254,6 @@ def time_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  [LABELS.key, LABELS.ordering], TIME_COLUMNS)
 
 
-def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_feed(spark, tables_dir).select(F.col("kafka_partition"), F.col("kafka_offset"), "payload")
-
-
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 

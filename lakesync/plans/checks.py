@@ -74,24 +74,25 @@ def missed_deletes(source_state: DataFrame, lake: DataFrame, key: str, ordering:
 def time_roundtrip(source: DataFrame, lake: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Compare source timestamps with the lake's time text, as whole epoch seconds (UTC).
 
-    Rows are matched on ``keys``; copies under one key are counted as rows
-    without pairing them off, so no group is multiplied.  One row per column:
-    rows compared (source value not null) and mismatches (seconds differ or
-    the text does not parse).
+    Per key, column and second, the source's copies are counted against the
+    lake's, so each copy is checked and no group is multiplied.  One row per
+    column: source values compared (nulls are not) and those without a match.
     """
-    src = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
-                                    *[F.max(c).alias(f"__s_{c}") for c in columns])
-    dst = lake.groupBy(*keys).agg(*[F.max(c).alias(f"__l_{c}") for c in columns])
-    joined = src.join(dst, list(keys), "left")
-    aggs = []
-    for c in columns:
-        s, t = F.col(f"__s_{c}"), F.col(f"__l_{c}")
-        differs = epoch_seconds(t).isNull() | (epoch_seconds(t) != epoch_seconds_of_wall_clock(s))
-        aggs += [F.coalesce(F.sum(F.when(s.isNotNull(), F.col("__n"))), F.lit(0)).cast("long").alias(f"c{len(aggs)}"),
-                 F.coalesce(F.sum(F.when(s.isNotNull() & differs, F.col("__n"))), F.lit(0)).cast("long")
-                 .alias(f"c{len(aggs) + 1}")]
-    pairs = ", ".join(f"'{c}', c{2 * i}, c{2 * i + 1}" for i, c in enumerate(columns))
-    return joined.agg(*aggs).selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, compared, mismatches)")
+    def seconds(rows: DataFrame, second, side: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), second(F.col(c)).alias("second"),
+                                    F.col(c).isNotNull().alias("filled")) for c in columns])
+        return (rows.select(*keys, F.explode(values).alias("v")).where("v.filled")
+                .select(*keys, "v.column_name", "v.second", F.lit(int(side == "source")).alias("in_source")))
+
+    both = seconds(source, epoch_seconds_of_wall_clock, "source").unionByName(seconds(lake, epoch_seconds, "lake"))
+    counted = both.groupBy(*keys, "column_name", "second").agg(
+        F.sum("in_source").alias("n_source"), F.sum(1 - F.col("in_source")).alias("n_lake"))
+    found = counted.groupBy("column_name").agg(
+        F.sum("n_source").alias("compared"),
+        F.sum(F.greatest(F.col("n_source") - F.col("n_lake"), F.lit(0))).alias("mismatches"))
+    listed = source.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("compared", F.lit(0)).alias("compared"), F.coalesce("mismatches", F.lit(0)).alias("mismatches"))
 
 
 def rewrite_plan(stored: DataFrame, changes: DataFrame, key: str, part: str) -> DataFrame:

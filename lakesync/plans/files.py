@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -11,12 +12,6 @@ from pyspark.sql import SparkSession
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (read-only check on the cluster's file system)."""
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
 @contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
     """Within the block, an overwrite replaces only the partitions present in the written rows.
@@ -58,13 +53,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a state row, a commit record, a schema), replacing it."""
+    """Write a small text file (a state row, a commit record, a schema), replacing it.
+
+    The text is written beside the file and then renamed, so a crash leaves the old or the new one.
+    """
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    beside = p.suffix(f".{uuid.uuid4().hex}")
+    out = fs.create(beside, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    options = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(p.toUri(), sc._jsc.hadoopConfiguration()).rename(beside, p, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

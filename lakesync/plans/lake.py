@@ -54,7 +54,7 @@ from pyspark.sql import types as T
 from lakesync.functions.times import timestamps_to_string
 from lakesync.operators.columns import BATCH_ID, META_PREFIX, PARTITION, RECORD_KEY, derive_partition
 from lakesync.plans.files import (
-    DEFAULT_PARTITION, dynamic_partition_overwrite, partition_dirs, read_text, write_text)
+    DEFAULT_PARTITION, dynamic_partition_overwrite, list_names, partition_dirs, read_text, write_text)
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.spec import IGNORE_LATE, KEEP, TableSpec
@@ -66,11 +66,6 @@ META_TYPES = {BATCH_ID: "bigint", RECORD_KEY: "string", PARTITION: "string", PIN
               SEQ: "array<bigint>"}
 INCOMING = "__incoming"
 
-# Change batches with at most this many keys are broadcast when matched
-# against the stored table (about 50 MB of string keys); larger batches are
-# shuffled with it instead.
-BROADCAST_KEYS_MAX = 1_000_000
-
 # Upper bound of rows per written file, so no file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -112,6 +107,10 @@ class LakeTable:
     def new_checkpoint(self) -> str:
         return f"{self.admin}/checkpoints/{uuid.uuid4().hex}"
 
+    def load(self) -> str:
+        """Record of the latest full load: its id and the folder it wrote."""
+        return f"{self.admin}/load.json"
+
     def dropped(self) -> str:
         return f"{self.admin}/dropped_partitions.json"
 
@@ -253,14 +252,31 @@ def bulk_load_with_watermark(spark: SparkSession, table: LakeTable, rows: DataFr
         rows = precombine(rows, spec.key, spec.ordering)
     stored = with_meta(rows, spec, batch_id, pinned=True)
     stored = stored.select(*stored_order(stored.columns, part))
+    load_id = uuid.uuid4().hex
+    folder = f"{table.path}/load-{load_id}"
     (stored.hint("rebalance", part).sortWithinPartitions(part, spec.key)
-     .write.mode("overwrite").format("parquet").partitionBy(part)
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("path", table.path)
-     .saveAsTable(table.name))
+     .write.partitionBy(part).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(folder))
+    # Only now does the published table change; a load that fails before leaves it as it was.
+    write_text(spark, table.load(), json.dumps({"id": load_id, "folder": folder}))
+    write_text(spark, table.dropped(), "[]")
+    spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+    _create(spark, table, stored.schema, folder)
+    spark.sql(f"ALTER TABLE {table.name} RECOVER PARTITIONS")
     save_schema(spark, table)
     return read_table(spark, table), top
 
 
+def _latest_load(spark: SparkSession, table: LakeTable) -> dict:
+    text = read_text(spark, table.load())
+    return json.loads(text) if text else {"id": None, "folder": table.path}
+
+
+def _create(spark: SparkSession, table: LakeTable, schema: T.StructType, folder: str) -> None:
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {table.name} ({cols}) USING parquet "
+              f"PARTITIONED BY (`{table.spec.partition_col}`) LOCATION '{_sql_text(folder)}'")
+
+
 def overwrite_partitions(spark: SparkSession, table: LakeTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Write rows so that only the partitions present in them are replaced."""
     spec = table.spec
@@ -273,31 +289,36 @@ def overwrite_partitions(spark: SparkSession, table: LakeTable, rows: DataFrame,
 
 
 def append_files(rows: DataFrame, table: LakeTable, batch_id: int) -> None:
-    """Append rows straight into the table's folder, as an outside writer would.
+    """Append rows to the table as they are, without matching keys.
 
-    The catalog does not see new partitions until the table is published.
-    Partitions the library has already rewritten live in their staged
-    folders, so rows for those belong in ``insertInto`` instead.
+    Rows of listed partitions go to wherever the catalog keeps those now.  Other partitions get a
+    folder of their own, because an old one may still hold rows that a merge has moved away.
     """
-    spec = table.spec
-    stored = with_meta(rows, spec, batch_id, pinned=True, seq=_seq(spec, rows))
-    stored = stored.select(*stored_order(stored.columns, spec.partition_col))
-    stored.write.mode("append").partitionBy(spec.partition_col).parquet(table.path)
+    spark, spec = rows.sparkSession, table.spec
+    part = spec.partition_col
+    stored = _conform(with_meta(rows, spec, batch_id, pinned=True, seq=_seq(spec, rows)), spark.table(table.name).schema)
+    listed = F.coalesce(_in_partitions(part, list(catalog_partitions(spark, table))), F.lit(False))
+    stored.where(listed).write.insertInto(table.name)
+    folder = f"{table.admin}/appended/{uuid.uuid4().hex}"
+    stored.where(~listed).write.partitionBy(part).parquet(folder)
+    added = partition_dirs(spark, folder, part)
+    for value, location in added.items():
+        spark.sql(f"ALTER TABLE {table.name} ADD PARTITION ({_partition_clause(part, value)}) "
+                  f"LOCATION '{_sql_text(location)}'")
+    _save_dropped(spark, table, _dropped_partitions(spark, table) - set(added))
+    spark.catalog.refreshTable(table.name)
 
 
 def publish(spark: SparkSession, table: LakeTable) -> DataFrame:
     """Make the folder's rows, new partitions included, queryable by catalog name."""
     if not spark.catalog.tableExists(table.name):
-        schema = saved_schema(spark, table)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {table.name} ({cols}) USING parquet "
-                  f"PARTITIONED BY (`{table.spec.partition_col}`) LOCATION '{table.path}'")
+        _create(spark, table, saved_schema(spark, table), _latest_load(spark, table)["folder"])
     # Register folders the catalog does not list yet.  Listed partitions keep
     # their folders (a merge may have moved them to staged ones), and
     # partitions a merge emptied stay dropped.
     part = table.spec.partition_col
     known = catalog_partitions(spark, table) | _dropped_partitions(spark, table)
-    for value, location in partition_dirs(spark, table.path, part).items():
+    for value, location in partition_dirs(spark, _latest_load(spark, table)["folder"], part).items():
         if value not in known:
             spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS PARTITION ({_partition_clause(part, value)}) "
                       f"LOCATION '{_sql_text(location)}'")
@@ -366,16 +387,17 @@ class UpsertResult:
 
 
 def _commit_state(spark: SparkSession, table: LakeTable, commit_id: str):
-    """("committed" | "staged" | None, affected partitions) of a batch in the commit log."""
+    """("committed" | "staged" | None, affected partitions) of a batch since the latest full load."""
+    load_id = _latest_load(spark, table)["id"]
     for state in ("committed", "staged"):
         text = read_text(spark, f"{table.commits(commit_id)}/{state}.json")
-        if text is not None:
+        if text is not None and json.loads(text)["load_id"] == load_id:
             return state, list(json.loads(text)["partitions"])
     return None, []
 
 
 def _record(spark: SparkSession, table: LakeTable, commit_id: str, state: str, partitions: list) -> None:
-    record = {"commit_id": commit_id, "state": state, "partitions": partitions}
+    record = {"commit_id": commit_id, "state": state, "partitions": partitions, "load_id": _latest_load(spark, table)["id"]}
     write_text(spark, f"{table.commits(commit_id)}/{state}.json", json.dumps(record))
 
 
@@ -390,14 +412,15 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
     """Copy-on-write upsert of one change batch (lake shape plus sequence columns).
 
     Whole rows are replaced, nulls included; partitions without affected
-    keys keep their files.  Applying a batch id again is a no-op once it is
-    committed; a batch that was staged but not applied is redone from its
-    staging copy.  ``commit_id`` names the batch in the commit log (default:
-    the batch id); it must be unique per batch of the table.
+    keys keep their files.  ``commit_id`` names the batch in the commit log.
+    Applying a named batch again is a no-op once it is committed, until the
+    next full load; one that was staged but not applied is redone from its
+    staging copy.  Without a name every call is a batch of its own; the merge
+    rule makes repeating it harmless.
     """
     spec = table.spec
     key, ordering, part = spec.key, spec.ordering, spec.partition_col
-    commit_id = str(batch_id) if commit_id is None else commit_id
+    commit_id = uuid.uuid4().hex if commit_id is None else commit_id
     state, partitions = _commit_state(spark, table, commit_id)
     if state == "committed":
         return UpsertResult(batch_id, 0, tuple(partitions), (), redone=False)
@@ -419,7 +442,6 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         if stats["n"] == 0:
             return UpsertResult(batch_id, 0, (), ())
         keys = incoming.select(key)
-        keys = F.broadcast(keys) if stats["n"] <= BROADCAST_KEYS_MAX else keys
 
         # The probe result (touched keys only) is kept, so the table is probed once.
         # Every stored row of a touched key is replaced, so its partitions are
@@ -503,7 +525,7 @@ def _apply_staged(spark: SparkSession, table: LakeTable, commit_id: str, affecte
     for value in emptied:
         spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({_partition_clause(part, value)})")
     dropped = (_dropped_partitions(spark, table) | set(emptied)) - set(staged)
-    write_text(spark, table.dropped(), json.dumps(sorted(dropped, key=lambda v: (v is None, v))))
+    _save_dropped(spark, table, dropped)
     spark.catalog.refreshTable(table.name)
     _record(spark, table, commit_id, "committed", affected)
     return emptied
@@ -515,6 +537,10 @@ def _dropped_partitions(spark: SparkSession, table: LakeTable) -> set:
     return set(json.loads(text)) if text else set()
 
 
+def _save_dropped(spark: SparkSession, table: LakeTable, dropped: set) -> None:
+    write_text(spark, table.dropped(), json.dumps(sorted(dropped, key=lambda v: (v is None, v))))
+
+
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -536,6 +562,8 @@ def merge_on_read(spark: SparkSession, table: LakeTable) -> DataFrame:
     """The base table with the change log folded in, resolved per key at read time."""
     spec = table.spec
     base = spark.table(table.name)
+    if not list_names(spark, table.log()):
+        return without_meta(base, spec.partition_col)
     log_schema = T.StructType(base.schema.fields + [T.StructField("batch", T.LongType(), True)])
     log = spark.read.schema(log_schema).parquet(table.log()).drop("batch").withColumn(INCOMING, F.lit(1))
     log_keys = log.select(spec.key).distinct()

@@ -53,9 +53,9 @@ def full_load(spark: SparkSession, ws: Workspace, spec: TableSpec, source: DataF
 
 
 def stream_checkpoint(spark: SparkSession, table: LakeTable) -> str:
-    """The consumer checkpoint assigned by the latest full load (a new one if none)."""
+    """The consumer checkpoint assigned by the latest full load; a new one is saved if there is none."""
     row = table.state(spark).get(table.spec.name, table.spec.ordering)
-    return row[CHECKPOINT_COLUMN] if row is not None and row[CHECKPOINT_COLUMN] else table.new_checkpoint()
+    return row[CHECKPOINT_COLUMN] if row is not None and row[CHECKPOINT_COLUMN] else restart_from_beginning(spark, table)
 
 
 def restart_from_beginning(spark: SparkSession, table: LakeTable) -> str:
@@ -97,11 +97,19 @@ def sync_from_feed(spark: SparkSession, ws: Workspace, table: LakeTable, feed_pa
 
 
 def discover_fields(spark: SparkSession, feed: DataFrame, schema: T.StructType, payload: str = "payload") -> list[str]:
-    """Top-level payload fields that the registered schema lacks (a small, distinct set)."""
-    keys = (feed.where(F.col(payload).startswith("{"))
+    """Top-level payload fields that the registered schema lacks (a small, distinct set).
+
+    Names that differ from a known one, or from each other, only in case are no columns of their own
+    in a table; they are ignored, as decoding ignores them.
+    """
+    keys = (feed.where(topic.is_one_object(payload))
             .select(F.explode(F.json_object_keys(F.col(payload))).alias("k")).distinct())
-    known = {f.name for f in schema.fields}
-    return sorted(r["k"] for r in keys.collect() if r["k"] is not None and r["k"] not in known)
+    known = {f.name.lower() for f in schema.fields}
+    found = {}
+    for name in sorted(r["k"] for r in keys.collect()):
+        if name.lower() not in known:
+            found[name.lower()] = name
+    return sorted(found.values())
 
 
 def widen_schema(spark: SparkSession, ws: Workspace, spec: TableSpec, fields: list[str]) -> T.StructType:

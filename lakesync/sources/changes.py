@@ -51,6 +51,13 @@ def change_stream(spark: SparkSession, topic_path: str, schema: str | T.StructTy
     return reader.parquet(stream_path(topic_path))
 
 
+def is_one_object(payload: str) -> Column:
+    """Whether the text is a single JSON value that is an object, with nothing after it."""
+    text = F.col(payload)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def decode(df: DataFrame, schema: T.StructType, key: str, payload: str = "payload",
            time_format: str | None = PAYLOAD_TIME_FORMAT) -> DataFrame:
     """Parse each payload under ``schema`` and mark whether the record is valid.
@@ -66,7 +73,7 @@ def decode(df: DataFrame, schema: T.StructType, key: str, payload: str = "payloa
         options.update({"timestampFormat": time_format, "timestampNTZFormat": time_format})
     parsed = df.withColumn(RECORD, F.from_json(F.col(payload), with_corrupt, options))
     reason = (F.when(F.col(payload).isNull(), F.lit(NULL_PAYLOAD))
-              .when(F.col(f"{RECORD}.{CORRUPT}").isNotNull() | F.col(f"{RECORD}.{key}").isNull(), F.lit(MALFORMED)))
+              .when(~is_one_object(payload) | F.col(f"{RECORD}.{CORRUPT}").isNotNull() | F.col(f"{RECORD}.{key}").isNull(), F.lit(MALFORMED)))
     return parsed.withColumn("__reason", reason).withColumn("__valid", F.col("__reason").isNull())
 
 
@@ -146,7 +153,3 @@ def describe_schema(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """One row per field: 1-based position, name, wire type name and nullability."""
     rows = [(i + 1, f.name, wire_type_name(f.dataType), f.nullable) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, name string, data_type string, nullable boolean")
-
-
-def payload_key(col: str) -> Column:
-    return F.col(f"{RECORD}.`{col}`")
