@@ -43,6 +43,9 @@ CACHED_CHUNKS = 500_000
 # Longer chunks are rarely seen twice and are not kept.
 LONGEST_CACHED = 64
 
+# Chunks given to a tokenizer library at a time.
+LIBRARY_CHUNKS = 5000
+
 # Characters of text whose new chunks are encoded together.
 GROUP_CHARS = 2_000_000
 
@@ -98,5 +101,10 @@ def library_encoder(path: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
     # A tokenizer that gives no ids for white space drops it.
     pattern = SPACED_CHUNKS if tokenizer.encode(" ", add_special_tokens=False).ids else BARE_CHUNKS
-    return ChunkEncoder(lambda chunks: [array("I", found.ids).tobytes() for found in
-                                        tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], pattern)
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        # The library's results take many times the ids' own memory, so few are held at a time.
+        return [array("I", found.ids).tobytes() for at in range(0, len(chunks), LIBRARY_CHUNKS)
+                for found in tokenizer.encode_batch_fast(chunks[at:at + LIBRARY_CHUNKS], add_special_tokens=False)]
+
+    return ChunkEncoder(encode, pattern)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesync.llm.chunks import library_encoder
+from lakesync.llm.chunks import in_slices, library_encoder
 from lakesync.llm.storage import saved
 
 WINDOW = 4096
@@ -100,7 +100,7 @@ def encode_tails(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_path)
         tails, full = [0] * window, 0
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [found + end for found in encoder.encode_all(batch.column(1))]
             tail, tail_no, full_no = [], [], []
             for x in ids:
@@ -146,7 +146,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW
     step_keys = (steps[:, 0] << tail_bits) | steps[:, 1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             out = [[], [], [], [], [], []]
             for doc_id, ids, tail, number, full_no, part in zip(*(c.to_pylist() for c in batch.columns)):
                 n_tokens = len(ids) // 4
