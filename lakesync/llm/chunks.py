@@ -37,8 +37,8 @@ BARE_CHUNKS = re.compile(
     rf"|[{PUNCTUATION}]++(?=[{WHITE}A-Za-z0-9]|\Z)"
     rf"|[^{WHITE}]+")
 
-# Distinct chunks kept per Python worker; about 120 MB.
-CACHED_CHUNKS = 500_000
+# Distinct chunks kept per Python worker; about 170 MB.
+CACHED_CHUNKS = 700_000
 
 # Longer chunks are rarely seen twice and are not kept.
 LONGEST_CACHED = 64
@@ -60,13 +60,17 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[p
 class ChunkEncoder:
     """Encodes texts as little-endian 32-bit ids, asking ``encode`` only for chunks that are not kept."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], pattern: re.Pattern, cached: int = CACHED_CHUNKS):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], pattern: re.Pattern, cached: int = CACHED_CHUNKS,
+                 lowers: bool = False):
         self.encode = encode
         self.pattern = pattern
         self.cached = cached
+        self.lowers = lowers  # the tokenizer ignores case, so A-Z need no chunks of their own
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        if self.lowers:
+            texts = [t.encode().lower().decode() for t in texts]
         cut = [self.pattern.findall(t) for t in texts]
         new = list({c for chunks in cut for c in chunks if c not in self.known})
         self.known.update(zip(new, self.encode(new)))
@@ -107,4 +111,5 @@ def library_encoder(path: str) -> ChunkEncoder:
         return [array("I", found.ids).tobytes() for at in range(0, len(chunks), LIBRARY_CHUNKS)
                 for found in tokenizer.encode_batch_fast(chunks[at:at + LIBRARY_CHUNKS], add_special_tokens=False)]
 
-    return ChunkEncoder(encode, pattern)
+    lowers = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
+    return ChunkEncoder(encode, pattern, lowers=lowers)
