@@ -5,7 +5,9 @@ document's shingles over a circle, the second, shifted by one place for each
 coordinate, ranks them.  Documents that agree in a whole band of coordinates
 share a bucket.  Each bucket's documents are compared, on their full shingle
 sets, with its most central members, so work grows with the bucket's size and
-not with its square.
+not with its square.  Where a bucket then still holds several groups, two sets of
+different groups are compared if they share one of their rarest shingles, as all
+similar sets do.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ SIMILAR_PERCENT = 75
 # At a similarity of 0.75, all 40 bands of 5 coordinates miss a pair once in 50,000 times.
 BANDS, BAND_ROWS = 40, 5
 
-# Members of a bucket that all others are compared with; up to one more than these are compared in full.
+# Members of a bucket that all others are compared with first; up to one more than these are compared in full.
 CENTRES = 4
 
 # Shingles are spread over this many places.
@@ -99,15 +101,18 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "set_id long, shingles binary")
 
 
-def candidates(prints: DataFrame) -> DataFrame:
+def shared_buckets(prints: DataFrame) -> DataFrame:
+    """``bucket``, ``set_id`` and the bucket's ``size`` for all buckets of several sets."""
+    members = prints.where("set_id is not null").select("set_id", F.explode("bands").alias("bucket")).distinct()
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
     """Pairs of set ids (``a``, ``b``) to compare: each bucket's members with its most central ones.
 
     Central members are those that share the most buckets with the most others.  In a group of copies
     that is the text that the others were made from, or one close to it.
     """
-    members = prints.where("set_id is not null").select("set_id", F.explode("bands").alias("bucket")).distinct()
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = saved(members.join(sizes, "bucket"), "buckets")
     central = shared.groupBy("set_id").agg(F.sum("size").alias("reach"))
     # Row numbers up to a constant become a limit on both sides of the shuffle.
     by_reach = Window.partitionBy("bucket").orderBy(F.desc("reach"), "set_id")
@@ -116,6 +121,46 @@ def candidates(prints: DataFrame) -> DataFrame:
         .where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _single_shingles(sets: DataFrame) -> DataFrame:
+    """One row for each shingle of each set, with the set's ``root`` and ``size``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id_, root, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                found = np.frombuffer(packed, np.int64)
+                for at in range(0, len(found), 10_000):
+                    part = found[at:at + 10_000]
+                    same = [np.full(len(part), value, np.int64) for value in (set_id_, root, len(found))]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, part)], ["set_id", "root", "size", "shingle"])
+
+    return sets.select("set_id", "root", "shingles").mapInArrow(run, "set_id long, root long, size long, shingle long")
+
+
+def remaining_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that can still be similar, from buckets that hold several groups.
+
+    Put a set's shingles in an order that is the same for all sets.  Of two sets that are similar enough,
+    the first quarter of each, and one shingle more, have a shingle in common.  Shingles of a single group
+    come first, as they can't link two groups, and then the rarest.  A passage that many documents share
+    comes last, so it makes no pairs unless it is most of a document.  What follows the first common
+    shingle on either side bounds the intersection; pairs for which that is too little are left out.
+    """
+    grouped = shared.join(roots, shared["set_id"] == roots["node"], "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
+    several = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_sets = grouped.join(several, "bucket").select("set_id", "root").distinct()
+    single = saved(_single_shingles(sets.join(open_sets, "set_id")), "shingles")
+
+    crossing = single.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low < high").select("shingle", "holders")
+    of_set = Window.partitionBy("set_id")
+    first = single.join(crossing, "shingle") \
+        .withColumn("place", F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("holders", "shingle"))) \
+        .where(F.col("place") <= F.floor(F.col("size") * (100 - SIMILAR_PERCENT) / 100) + 1)
+    one = first.select("shingle", F.col("set_id").alias("a"), F.col("root").alias("one"), F.col("size").alias("size_a"), (F.col("size") - F.col("place") + 1).alias("left_a"))
+    other = first.select("shingle", F.col("set_id").alias("b"), F.col("root").alias("other"), F.col("size").alias("size_b"), (F.col("size") - F.col("place") + 1).alias("left_b"))
+    alike = (100 + SIMILAR_PERCENT) * F.least("left_a", "left_b") >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b"))
+    return one.join(other, "shingle").where((F.col("one") < F.col("other")) & alike).select("a", "b").distinct()
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,14 +190,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     prints = saved(fingerprints(rows), "prints")
-    pairs = saved(candidates(prints), "pairs")
+    shared = saved(shared_buckets(prints), "buckets")
+    pairs = saved(central_pairs(shared), "pairs")
 
-    compared = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id"))).distinct()
     # One text for each set that is compared; texts are read again instead of being kept with the fingerprints.
-    examples = prints.join(compared, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    examples = prints.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = rows.join(examples.select("doc_id").distinct(), "doc_id")
     sets = saved(shingle_sets(texts).dropDuplicates(["set_id"]), "sets")
-    roots = connected_components(similar(pairs, sets))
+    roots = saved(connected_components(similar(pairs, sets)), "groups")
+    between = similar(remaining_pairs(shared, sets, roots), sets)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(between))
 
     grouped = prints.select("doc_id", "n_shingles", "set_id").join(roots, prints["set_id"] == roots["node"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))

@@ -33,6 +33,26 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert {r.n_shingles for r in found if r.doc_id in (1, 2, 4)} == {0}
 
 
+def test_groups_equal_those_of_all_pairs(spark):
+    # Edited copies of one text: some are similar to the text, some only to each other, some to none.
+    chance, base, texts = random.Random(5), words(4, 120).split(), []
+    for i in range(250):
+        copy = list(texts[chance.randrange(len(texts))].split() if texts and i % 3 == 0 else base)
+        for _ in range(chance.randrange(9)):
+            copy[chance.randrange(len(copy))] = f"new{chance.randrange(10_000)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 75 * len(one | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = minhash.near_duplicates(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect()
+    assert 10 < len(set(group)) < 240
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 120)] + [(200, 200), (None, 1)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
