@@ -22,7 +22,7 @@ Copy-on-write upsert (``upsert``):
 
 1. reduce the batch to one row per key (highest version, then position);
 2. find the stored partitions and versions of those keys with a narrow scan
-   of five columns; the batch's keys are broadcast only below a row bound;
+   of five columns;
 3. decide each key's winner and partition on that narrow data and collect
    the affected partition *values* (bounded by the partition count);
 4. read only the affected partitions, drop the touched keys' old rows, add
@@ -37,6 +37,10 @@ catalog (a metastore on a cluster) is the source of truth for which folder
 holds each partition.
 One writer per table is assumed; readers do not get snapshot isolation while
 an overwrite runs.
+
+A ``MERGE_ON_READ`` table takes the same upserts as appends to a change log,
+which cost no rewrite.  ``read_table`` folds the log in, and ``compact`` merges
+it into the base files from time to time.
 """
 
 from __future__ import annotations
@@ -57,7 +61,7 @@ from lakesync.plans.files import (
     DEFAULT_PARTITION, dynamic_partition_overwrite, list_names, partition_dirs, read_text, write_text)
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
-from lakesync.spec import IGNORE_LATE, KEEP, TableSpec
+from lakesync.spec import IGNORE_LATE, KEEP, MERGE_ON_READ, TableSpec
 
 PINNED = "_lake_pinned"
 SEQ = "_lake_seq"
@@ -69,6 +73,7 @@ INCOMING = "__incoming"
 # Upper bound of rows per written file, so no file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+
 class NullKeyError(ValueError):
     """A row without a record key was offered for writing."""
 
@@ -92,8 +97,12 @@ class LakeTable:
     def commits(self, commit_id: str) -> str:
         return f"{self.admin}/commits/batch={commit_id}"
 
-    def log(self) -> str:
-        return f"{self.admin}/log"
+    def log_folders(self) -> str:
+        """Record of the change log's folders; the last one takes new batches."""
+        return f"{self.admin}/log.json"
+
+    def new_log_folder(self) -> str:
+        return f"{self.admin}/change_log/{uuid.uuid4().hex}"
 
     def quarantine(self) -> str:
         return f"{self.admin}/quarantine"
@@ -167,7 +176,9 @@ def without_meta(df: DataFrame, part: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, table: LakeTable) -> DataFrame:
-    """The table's current rows by catalog name, without metadata columns."""
+    """The table's current rows, without metadata columns; a merge-on-read table's change log is folded in."""
+    if table.spec.table_type == MERGE_ON_READ:
+        return merge_on_read(spark, table)
     return without_meta(spark.table(table.name), table.spec.partition_col)
 
 
@@ -259,6 +270,7 @@ def bulk_load_with_watermark(spark: SparkSession, table: LakeTable, rows: DataFr
     # Only now does the published table change; a load that fails before leaves it as it was.
     write_text(spark, table.load(), json.dumps({"id": load_id, "folder": folder}))
     write_text(spark, table.dropped(), "[]")
+    write_text(spark, table.log_folders(), json.dumps([table.new_log_folder()]))
     spark.sql(f"DROP TABLE IF EXISTS {table.name}")
     _create(spark, table, stored.schema, folder)
     spark.sql(f"ALTER TABLE {table.name} RECOVER PARTITIONS")
@@ -409,17 +421,16 @@ def _in_partitions(part: str, values: list) -> Column:
 
 def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id: int,
            commit_id: str | None = None, evolve: bool = False) -> UpsertResult:
-    """Copy-on-write upsert of one change batch (lake shape plus sequence columns).
+    """Upsert one change batch (lake shape plus sequence columns), as the table's type says.
 
-    Whole rows are replaced, nulls included; partitions without affected
-    keys keep their files.  ``commit_id`` names the batch in the commit log.
+    A merge-on-read table appends the batch to its change log.  Otherwise whole
+    rows are replaced, nulls included, and partitions without affected keys
+    keep their files.  ``commit_id`` names the batch in the commit log.
     Applying a named batch again is a no-op once it is committed, until the
     next full load; one that was staged but not applied is redone from its
     staging copy.  Without a name every call is a batch of its own; the merge
     rule makes repeating it harmless.
     """
-    spec = table.spec
-    key, ordering, part = spec.key, spec.ordering, spec.partition_col
     commit_id = uuid.uuid4().hex if commit_id is None else commit_id
     state, partitions = _commit_state(spark, table, commit_id)
     if state == "committed":
@@ -429,12 +440,27 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         return UpsertResult(batch_id, -1, tuple(partitions), tuple(emptied), redone=True)
 
     if evolve:
-        data_fields = T.StructType([f for f in changes.schema.fields if f.name not in spec.sequence])
+        data_fields = T.StructType([f for f in changes.schema.fields if f.name not in table.spec.sequence])
         evolve_schema(spark, table, data_fields)
+    if table.spec.table_type == MERGE_ON_READ:
+        changed = append_to_log(spark, table, changes, batch_id, commit_id)
+        _record(spark, table, commit_id, "committed", [])
+        return UpsertResult(batch_id, changed, (), ())
+    shaped = shape_changes(changes, table.spec, spark.table(table.name).schema, batch_id)
+    return _merge(spark, table, shaped, batch_id, commit_id)
+
+
+def _merge(spark: SparkSession, table: LakeTable, shaped: DataFrame, batch_id: int, commit_id: str,
+           sort: bool = False) -> UpsertResult:
+    """Copy-on-write merge of shaped changes into the base files.
+
+    With ``sort`` all rows of the affected partitions are dealt out anew and sorted by key, as a full load does.
+    """
+    spec = table.spec
+    key, ordering, part = spec.key, spec.ordering, spec.partition_col
     stored_all = spark.table(table.name)
     schema = stored_all.schema
-    incoming = resolve_incoming(shape_changes(changes, spec, schema, batch_id), spec)
-    incoming = incoming.persist()
+    incoming = resolve_incoming(shaped, spec).persist()
     try:
         stats = incoming.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("null_keys")).first()
         if stats["null_keys"]:
@@ -460,7 +486,10 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         old_kept = old.join(keys, key, "left_anti")
         old_touched = best_stored(old.join(keys, key, "left_semi"), spec).withColumn(INCOMING, F.lit(0))
         winners = resolve_latest(old_touched.unionByName(incoming), spec).drop(INCOMING)
-        new_content = old_kept.unionByName(winners.hint("rebalance", part))
+        if sort:
+            new_content = old_kept.unionByName(winners).hint("rebalance", part).sortWithinPartitions(part, key)
+        else:
+            new_content = old_kept.unionByName(winners.hint("rebalance", part))
         (new_content.select(*schema.names).write.mode("overwrite").partitionBy(part)
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(table.staging(commit_id)))
         _record(spark, table, commit_id, "staged", affected)
@@ -548,24 +577,42 @@ def _sql_text(value: str) -> str:
 # ---------------------------------------------------------------- merge on read
 
 
-def append_to_log(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id: int) -> None:
-    """Write a change batch under a path named by its batch id; base files are untouched.
+def _log_folders(spark: SparkSession, table: LakeTable) -> list[str]:
+    text = read_text(spark, table.log_folders())
+    return json.loads(text) if text else [f"{table.admin}/log"]
+
+
+def _read_log(spark: SparkSession, table: LakeTable, folders: list[str]) -> DataFrame | None:
+    """The shaped changes in those folders of the log; None if there are no batches."""
+    batches = [f"{folder}/{name}" for folder in folders for name in list_names(spark, folder)]
+    if not batches:
+        return None
+    return spark.read.schema(spark.table(table.name).schema).parquet(*batches).withColumn(INCOMING, F.lit(1))
+
 
-    Writing the same batch id again replaces that batch, so a replay is safe.
+def append_to_log(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id: int,
+                  commit_id: str | None = None) -> int:
+    """Write a change batch to the change log and return its number of rows; base files are untouched.
+
+    The batch is named by ``commit_id``, or by its batch id.  Writing the same name again replaces that
+    batch, so a replay is safe.
     """
-    schema = spark.table(table.name).schema
-    shaped = shape_changes(changes, table.spec, schema, batch_id).drop(INCOMING)
-    shaped.write.mode("overwrite").parquet(f"{table.log()}/batch={batch_id}")
+    shaped = shape_changes(changes, table.spec, spark.table(table.name).schema, batch_id).drop(INCOMING)
+    counts = shaped.agg(F.count(F.lit(1)).alias("rows"), F.count(table.spec.key).alias("keys")).first()
+    if counts["keys"] < counts["rows"]:
+        raise NullKeyError(f"changes without {table.spec.key} cannot be merged")
+    name = batch_id if commit_id is None else commit_id
+    shaped.write.mode("overwrite").parquet(f"{_log_folders(spark, table)[-1]}/batch-{name}")
+    return counts["rows"]
 
 
 def merge_on_read(spark: SparkSession, table: LakeTable) -> DataFrame:
     """The base table with the change log folded in, resolved per key at read time."""
     spec = table.spec
     base = spark.table(table.name)
-    if not list_names(spark, table.log()):
+    log = _read_log(spark, table, _log_folders(spark, table))
+    if log is None:
         return without_meta(base, spec.partition_col)
-    log_schema = T.StructType(base.schema.fields + [T.StructField("batch", T.LongType(), True)])
-    log = spark.read.schema(log_schema).parquet(table.log()).drop("batch").withColumn(INCOMING, F.lit(1))
     log_keys = log.select(spec.key).distinct()
     touched = best_stored(base.join(log_keys, spec.key, "left_semi"), spec).withColumn(INCOMING, F.lit(0))
     untouched = base.join(log_keys, spec.key, "left_anti")
@@ -573,3 +620,24 @@ def merge_on_read(spark: SparkSession, table: LakeTable) -> DataFrame:
     merged = untouched.unionByName(resolve_latest(touched.unionByName(changes), spec).drop(INCOMING))
     return without_meta(merged, spec.partition_col)
 
+
+def compact(spark: SparkSession, table: LakeTable, batch_id: int) -> list[UpsertResult]:
+    """Merge the change log into the base files; reads give the same rows before and after.
+
+    New batches go to a new log folder first.  A full folder leaves the log only when its merge is
+    committed, so a compaction that crashed is finished by the next one.
+    """
+    folders, done = _log_folders(spark, table), []
+    if list_names(spark, folders[-1]):
+        folders.append(table.new_log_folder())
+        write_text(spark, table.log_folders(), json.dumps(folders))
+    while len(folders) > 1:
+        name = f"compact-{folders[0].rsplit('/', 1)[-1]}"
+        state, partitions = _commit_state(spark, table, name)
+        if state == "staged":
+            _apply_staged(spark, table, name, partitions)
+        elif state is None:
+            done.append(_merge(spark, table, _read_log(spark, table, folders[:1]), batch_id, name, sort=True))
+        folders = folders[1:]
+        write_text(spark, table.log_folders(), json.dumps(folders))
+    return done

@@ -8,6 +8,8 @@ KEEP = "keep"
 MOVE = "move"
 IGNORE_LATE = "ignore"
 OVERWRITE_LATE = "overwrite"
+COPY_ON_WRITE = "COPY_ON_WRITE"
+MERGE_ON_READ = "MERGE_ON_READ"
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,8 @@ class TableSpec:
     ``"overwrite"`` lets every change win however old it is.
     ``on_partition_change``: ``"keep"`` leaves a known key in the partition it
     is stored in, ``"move"`` relocates it to the partition of its new value.
+    ``table_type``: ``"COPY_ON_WRITE"`` rewrites the partitions that a batch
+    touches, ``"MERGE_ON_READ"`` appends the batch to a log that reads fold in.
     """
 
     name: str
@@ -34,7 +38,7 @@ class TableSpec:
     partition_col: str = "lake_pt"
     partition_expr: str | None = None
     offset_column: str | None = None
-    table_type: str = "COPY_ON_WRITE"
+    table_type: str = COPY_ON_WRITE
     late: str = IGNORE_LATE
     on_partition_change: str = KEEP
     topic: str | None = None

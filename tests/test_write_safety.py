@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from lakesync.plans import checks, lake, sync
 from lakesync.sources import changes as topic
-from test_merge_rules import content, rows, stored
+from lakesync.spec import MERGE_ON_READ
+from test_merge_rules import SPEC, content, rows, stored
 
 
 def test_two_batches_with_default_names_both_apply(spark):
@@ -47,6 +48,41 @@ def test_a_failed_load_leaves_the_old_table(spark):
     assert content(spark, table) == [(1, 5, "Jan", "a")]
 
 
+def test_a_merge_on_read_table_reads_the_same_before_and_after_compaction(spark):
+    first = rows(spark, [(1, 6, "Feb", "b"), (2, 1, "Feb", "x")])
+    second = rows(spark, [(2, 2, "Mar", "y"), (1, 4, "Jan", "late")], seq_start=100)
+    table = stored(spark, SPEC.with_options(table_type=MERGE_ON_READ))
+    base = spark.table(table.name).inputFiles()
+    lake.upsert(spark, table, first, 1, commit_id="one")
+    lake.upsert(spark, table, first, 1, commit_id="one")
+    lake.upsert(spark, table, second, 2)
+    with pytest.raises(lake.NullKeyError):
+        lake.upsert(spark, table, rows(spark, [(None, 1, "Jan", "n")]), 3)
+    merged = [(1, 6, "Jan", "b"), (2, 2, "Mar", "y")]
+    assert content(spark, table) == merged and spark.table(table.name).inputFiles() == base
+    lake.compact(spark, table, 3)
+    assert content(spark, table) == merged and spark.table(table.name).where("k = 2").count() == 1
+    assert lake.compact(spark, table, 4) == []
+    lake.upsert(spark, table, rows(spark, [(3, 1, "Jan", "z")]), 5)
+    assert content(spark, table) == [*merged, (3, 1, "Jan", "z")]
+    lake.bulk_load(spark, table, lake.to_lake_shape(rows(spark, [(9, 1, "Jan", "new")]).drop("seq"), table.spec))
+    assert content(spark, table) == [(9, 1, "Jan", "new")]
+
+
+def test_a_compaction_that_crashed_is_finished_by_the_next(spark, monkeypatch):
+    table = stored(spark, SPEC.with_options(table_type=MERGE_ON_READ))
+    lake.upsert(spark, table, rows(spark, [(1, 6, "Jan", "b")]), 1)
+    apply = lake._apply_staged
+    monkeypatch.setattr(lake, "_apply_staged", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        lake.compact(spark, table, 2)
+    monkeypatch.setattr(lake, "_apply_staged", apply)
+    lake.upsert(spark, table, rows(spark, [(1, 7, "Jan", "c")]), 3)
+    assert content(spark, table) == [(1, 7, "Jan", "c")]
+    lake.compact(spark, table, 4)
+    assert [tuple(r) for r in spark.table(table.name).select("k", "v", "x").collect()] == [(1, 7, "c")]
+
+
 def test_merge_on_read_without_a_log_is_the_base(spark):
     table = stored(spark)
     assert [tuple(r)[:2] for r in lake.merge_on_read(spark, table).select("k", "v").collect()] == [(1, 5)]
