@@ -359,7 +359,7 @@ def upsert_rewrite_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions a sync of the whole label topic would rewrite, with the rows and keys involved."""
     stored = with_month(labels_source(spark, tables_dir))
     changes = columns.derive_partition(decode_changes(spark, tables_dir), LABELS.partition_sql())
-    return checks.rewrite_plan(stored, changes, LABELS.key, LABELS.partition_col)
+    return checks.rewrite_plan(stored, changes, LABELS.key, LABELS.partition_col, [LABELS.ordering, *LABELS.sequence])
 
 
 def feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,8 +370,9 @@ def feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 UPSERT_REWRITE_PLAN_SQL = f"""
 WITH stored AS (SELECT labelid, substr(CAST(updatetime AS VARCHAR), 1, 7) AS lake_pt FROM label_snapshot),
 changes AS (
-  SELECT labelid, max(substr(CAST(updatetime AS VARCHAR), 1, 7)) AS own
-  FROM ({VALID_LABEL_CHANGES_SQL}) GROUP BY labelid
+  SELECT labelid, substr(CAST(updatetime AS VARCHAR), 1, 7) AS own FROM ({VALID_LABEL_CHANGES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY labelid ORDER BY modifytimestamp DESC NULLS LAST,
+    kafka_partition DESC NULLS LAST, kafka_offset DESC NULLS LAST) = 1
 ),
 per_part AS (
   SELECT s.lake_pt, count(*) AS stored_rows, count(c.labelid) AS touched_rows
@@ -398,7 +399,7 @@ FROM ({DECODED_LABEL_RECORDS_SQL}) GROUP BY kafka_partition
 
 
 def key_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label ids whose presence or highest version differs between the staged copy and the synced lake."""
+    """Label ids whose presence, highest version or number of rows differs between the staged copy and the synced lake."""
     _, table = synced_labels(spark, tables_dir)
     return checks.key_differences(labels_source(spark, tables_dir), read_table(spark, table),
                                   LABELS.key, LABELS.ordering)
@@ -412,7 +413,8 @@ l AS (SELECT labelid, count(*) AS lake_rows, max(modifytimestamp) AS lake_versio
 j AS (
   SELECT coalesce(s.labelid, l.labelid) AS labelid,
     CASE WHEN l.labelid IS NULL THEN 'source_only' WHEN s.labelid IS NULL THEN 'lake_only'
-         WHEN s.source_version IS DISTINCT FROM l.lake_version THEN 'version_differs' END AS difference,
+         WHEN s.source_version IS DISTINCT FROM l.lake_version THEN 'version_differs'
+         WHEN s.source_rows <> l.lake_rows THEN 'rows_differ' END AS difference,
     s.source_version, l.lake_version, coalesce(s.source_rows, 0) AS source_rows, coalesce(l.lake_rows, 0) AS lake_rows
   FROM s FULL JOIN l ON s.labelid = l.labelid
 )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.times import epoch_seconds, epoch_seconds_of_wall_clock
 from lakesync.operators.filters import DELETE_MARKER, in_range
+from lakesync.operators.windows import precombine
 
 
 def table_health(df: DataFrame, key: str, ordering: str, marker: str = "sysevent") -> DataFrame:
@@ -95,16 +96,18 @@ def time_roundtrip(source: DataFrame, lake: DataFrame, keys: Sequence[str], colu
         "column_name", F.coalesce("compared", F.lit(0)).alias("compared"), F.coalesce("mismatches", F.lit(0)).alias("mismatches"))
 
 
-def rewrite_plan(stored: DataFrame, changes: DataFrame, key: str, part: str) -> DataFrame:
+def rewrite_plan(stored: DataFrame, changes: DataFrame, key: str, part: str, versions: Sequence[str]) -> DataFrame:
     """What a copy-on-write upsert of ``changes`` would rewrite, per partition.
 
     ``stored`` is the table in lake shape, ``changes`` the change rows with their
     own partition value.  A partition is rewritten when it stores a touched key
-    or receives a new key.  Per partition: stored rows, rows of touched keys,
+    or receives a new key; a new key arrives where its latest change by ``versions``
+    belongs.  Per partition: stored rows, rows of touched keys,
     new keys arriving, and whether it is rewritten.  Only keys and partition
     values are shuffled.
     """
-    change_keys = changes.select(key, F.col(part).alias("__own")).groupBy(key).agg(F.max("__own").alias("__own"))
+    latest = precombine(changes.select(key, part, *versions), key, versions[0], versions[1:])
+    change_keys = latest.select(key, F.col(part).alias("__own"))
     stored_keys = stored.select(key, part)
     per_part = stored_keys.join(change_keys.select(key, F.lit(1).alias("__touched")), key, "left").groupBy(part).agg(
         F.count(F.lit(1)).alias("stored_rows"),
@@ -140,11 +143,11 @@ def feed_lag(decoded: DataFrame, time_col: str = "updatetime") -> DataFrame:
 
 
 def key_differences(source: DataFrame, lake: DataFrame, key: str, ordering: str) -> DataFrame:
-    """Keys whose presence or highest version differs between the source and the lake.
+    """Keys whose presence, highest version or number of rows differs between the source and the lake.
 
     Both sides are first reduced to one row per key (its row count and highest
     version), so copies are never paired with copies.  ``difference`` is
-    ``source_only``, ``lake_only`` or ``version_differs``.
+    ``source_only``, ``lake_only``, ``version_differs`` or, at equal versions, ``rows_differ``.
     """
     def per_key(df: DataFrame, prefix: str) -> DataFrame:
         return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_rows"),
@@ -153,7 +156,8 @@ def key_differences(source: DataFrame, lake: DataFrame, key: str, ordering: str)
     joined = per_key(source, "source").join(per_key(lake, "lake"), key, "full")
     difference = (F.when(F.col("lake_rows").isNull(), F.lit("source_only"))
                   .when(F.col("source_rows").isNull(), F.lit("lake_only"))
-                  .when(~F.col("source_version").eqNullSafe(F.col("lake_version")), F.lit("version_differs")))
+                  .when(~F.col("source_version").eqNullSafe(F.col("lake_version")), F.lit("version_differs"))
+                  .when(F.col("source_rows") != F.col("lake_rows"), F.lit("rows_differ")))
     return (joined.withColumn("difference", difference).where(F.col("difference").isNotNull())
             .select(key, "difference", "source_version", "lake_version",
                     F.coalesce("source_rows", F.lit(0)).alias("source_rows"),

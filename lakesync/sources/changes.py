@@ -24,6 +24,9 @@ FEED_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz
 # Time pattern of times inside change-record payloads.
 PAYLOAD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
+# Topic files in a micro-batch, so that a long backlog is not merged at once.
+FILES_PER_BATCH = 500
+
 CORRUPT = "_corrupt_record"
 RECORD = "__record"
 NULL_PAYLOAD = "null_payload"
@@ -44,10 +47,11 @@ def stream_path(path: str) -> str:
 
 def change_stream(spark: SparkSession, topic_path: str, schema: str | T.StructType = FEED_SCHEMA,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream; without a checkpoint it starts at the earliest record."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """The topic as a stream; without a checkpoint it starts at the earliest record.
+
+    A backlog is taken in micro-batches of ``FILES_PER_BATCH`` files, unless another number is given.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(stream_path(topic_path))
 
 
