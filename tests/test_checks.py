@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from lakesync.operators.aggregates import value_at_rank
 from lakesync.plans import checks
 
 
@@ -18,3 +21,15 @@ def test_keys_that_differ_are_named_with_the_reason(spark):
     lake = spark.createDataFrame([(1, 5), (2, 5), (3, 6), (5, 5)], "k int, v int")
     found = {r.k: (r.difference, r.source_rows, r.lake_rows) for r in checks.key_differences(source, lake, "k", "v").collect()}
     assert found == {2: ("rows_differ", 2, 1), 3: ("version_differs", 1, 1), 4: ("source_only", 1, 0), 5: ("lake_only", 0, 1)}
+
+
+def test_a_rank_is_found_after_brackets_that_miss(spark, monkeypatch):
+    # The largest or the smallest value stands in for a bad approximation, twice in a row.
+    values = spark.createDataFrame([(v,) for v in [None, *range(100, 0, -1), 50, 50]], "v long")
+    for wrong in (F.max, F.min):
+        tries = iter([wrong, wrong])
+        exact = F.percentile_approx
+        with monkeypatch.context() as patch:
+            patch.setattr(F, "percentile_approx", lambda c, q, accuracy: (
+                F.array(f(c), f(c)) if (f := next(tries, None)) else exact(c, q, accuracy)))
+            assert [value_at_rank(values, "v", 51)] == [50]
