@@ -1,15 +1,16 @@
-"""Near-duplicate vectors by NN-descent.
+"""Near-duplicate vectors by exact comparison of slices.
 
-Vectors of a label are divided into cells of bounded size.  In a cell, each
-vector starts with arbitrary neighbours and keeps looking among its neighbours'
-neighbours for nearer ones until hardly any list changes.  Lists that hold only
-near duplicates are saturated and are enlarged; a brute-force audit of some
-vectors decides whether the lists were long enough.
+The vectors of a large label are divided into slices across the direction in
+which they differ most.  Two vectors that are near each other are near in that
+direction as well, so a slice is compared with itself and with those slices
+only that are within reach; no link is lost.  Each pair of slices is one task
+of bounded size, which counts links instead of listing them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,54 +18,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.llm.components import connected_components
-from lakesync.llm.projection_forest import grow, leaves_of
 from lakesync.llm.storage import saved
 from lakesync.llm.vectors import bounded_sample, matrix, unit_rows, usable
+from lakesync.llm.words import mixed
 
 SIMILAR = 0.98
 
-# Neighbours on a list at first; doubled while the audit finds missing links.
-LIST_LENGTH = 10
-
-# Vectors of each cell that are compared with the whole cell.
-AUDITED = 100
-
-# A label with more vectors is divided by several trees, so that near pairs meet in one of their cells.
+# A label with more vectors is divided into slices of about this many.
 CELL_ROWS = 8192
-TREES = 8
 
-# Sample of a label on which those trees are grown.
+# Sample of a label that its slices are laid by.
 FIT_ROWS = 20_000
 
+# Vectors are moved by up to this much, by their ids, so that a cut can divide those at the same place.
+SPREAD = 1e-6
 
-def _nearer(unit: np.ndarray, lists: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Each row's nearest distinct ones of its list and its candidates; itself is left out."""
-    k, out = lists.shape[1], np.empty_like(lists)
-    for at in range(0, len(lists), 256):
-        ids = np.sort(np.concatenate([lists[at:at + 256], candidates[at:at + 256]], axis=1), axis=1)
-        near = np.einsum("ijk,ik->ij", unit[ids], unit[at:at + 256])
-        near[:, 1:][ids[:, 1:] == ids[:, :-1]] = -2
-        near[ids == np.arange(at, at + len(ids))[:, None]] = -3
-        out[at:at + 256] = np.take_along_axis(ids, np.argpartition(-near, k - 1, axis=1)[:, :k], axis=1)
-    return out
+# Rows compared with a slice at a time.
+BLOCK_ROWS = 256
 
 
-def descend(unit: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Lists of about the ``k`` nearest rows of each row."""
-    n = len(unit)
-    lists = (np.arange(n)[:, None] + random.integers(1, n, (n, k))) % n
-    while True:
-        # Who has a row on its list is its neighbour as well; as many of those as the list is long, in random order.
-        owners, members = np.repeat(np.arange(n), k), lists.reshape(-1)
-        order = np.lexsort((random.random(len(members)), members))
-        owners, members = owners[order], members[order]
-        place = np.arange(len(members)) - np.searchsorted(members, members)
-        both = np.concatenate([lists, lists], axis=1)
-        both[members[place < k], k + place[place < k]] = owners[place < k]
-        before = np.sort(lists, axis=1)
-        lists = _nearer(unit, lists, both[both].reshape(n, -1))
-        if (np.sort(lists, axis=1) != before).mean() < 0.001:
-            return lists
+@dataclass
+class Slices:
+    """Slices along an axis, cut at rising places; ``first`` and ``last`` are the outermost ones within reach of each."""
+
+    axis: np.ndarray
+    cuts: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def slice_of(self, unit: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.cuts, unit @ self.axis + SPREAD * _fraction(ids))
+
+
+def _fraction(ids: np.ndarray) -> np.ndarray:
+    return mixed(ids.astype(np.uint64)) / 2.0 ** 64
+
+
+def lay_slices(sample: np.ndarray, n: int, similar: float) -> Slices:
+    """``n`` slices that hold about as many vectors each."""
+    centred = sample - sample.mean(axis=0)
+    axis = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+    cuts = np.quantile(sample @ axis + SPREAD * _fraction(np.arange(len(sample))), np.arange(1, n) / n)
+    reach = np.sqrt(max(0.0, 2 - 2 * similar)) + 2 * SPREAD
+    last = np.append(np.searchsorted(cuts, cuts + reach, side="right"), n - 1)
+    return Slices(axis, cuts, np.searchsorted(last, np.arange(n)), last)
 
 
 def _roots(n: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -80,31 +77,24 @@ def _roots(n: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         root = least
 
 
-def linked_rows(unit: np.ndarray, similar: float = SIMILAR) -> Iterator[tuple[int, np.ndarray, int]]:
-    """Rows that have links, each with the rows linked to it and the smallest one reached."""
-    n, k, random = len(unit), LIST_LENGTH, np.random.default_rng(11)
-    if n < 2:
-        return
-    small = unit.astype(np.float32)
-    audited = random.choice(n, min(n, AUDITED), replace=False)
-    truth = unit[audited] @ unit.T >= similar
-    truth[np.arange(len(audited)), audited] = False
-    while True:
-        lists = descend(small, min(k, n - 1), random)
-        linked = np.concatenate([np.einsum("ijk,ik->ij", unit[lists[at:at + 256]], unit[at:at + 256]) >= similar
-                                 for at in range(0, n, 256)])
-        root = _roots(n, np.repeat(np.arange(n), lists.shape[1])[linked.reshape(-1)], lists[linked])
-        # A saturated list goes on among all rows that its links reach.
-        missed = sum(int((root[np.flatnonzero(t)] != root[row]).sum()) for row, t in zip(audited, truth))
-        if missed <= 0.01 * truth.sum() or k >= n - 1:
-            break
-        k *= 2
-    order = np.argsort(root, kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(root[order])) + 1):
-        if len(group) > 1:
-            for row in group:
-                links = group[(unit[group] @ unit[row] >= similar) & (group != row)]
-                yield int(row), links, int(root[row])
+def count_links(unit: np.ndarray, split: int, similar: float = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of links and the smallest row that they reach.
+
+    Rows before ``split`` are compared with those from ``split`` on; with a ``split`` of 0, all rows with each other.
+    """
+    n, links, root = len(unit), np.zeros(len(unit), np.int64), np.arange(len(unit))
+    for at in range(0, split or n, BLOCK_ROWS):
+        rows = np.arange(at, min(at + BLOCK_ROWS, split or n))
+        linked = unit[rows] @ unit[split:].T >= similar
+        if not split:
+            linked[rows - at, rows] = False
+        if linked.any():
+            links[rows] += linked.sum(axis=1)
+            if split:
+                links[split:] += linked.sum(axis=0)
+            one, other = np.nonzero(linked & (root[rows][:, None] != root[split:]))
+            root = _roots(n, root[rows[one]], root[split + other])[root]
+    return links, root
 
 
 def near_duplicate_vectors(vectors: DataFrame, similar: float = SIMILAR, id_col: str = "vec_id",
@@ -118,46 +108,37 @@ def near_duplicate_vectors(vectors: DataFrame, similar: float = SIMILAR, id_col:
     """
     rows = vectors.select(vectors[id_col].cast("long").alias("vec_id"), vectors[vector_col].cast("array<double>").alias("vector"),
                           vectors[label_col].cast("string").alias("label"))
-    compared = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable("vector")).dropDuplicates(["vec_id"])
-    trees = {}
-    for r in compared.groupBy("label").count().where(F.col("count") > CELL_ROWS).collect():
-        sample = bounded_sample(compared.where(F.col("label") == r.label), "vec_id", "vector", FIT_ROWS)
-        random = np.random.default_rng(13)
-        trees[r.label] = [grow(sample, max(1, len(sample) * CELL_ROWS // (2 * r["count"])), random) for _ in range(TREES)]
-
-    def cells(batches):
+    compared = saved(rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable("vector"))
+                     .dropDuplicates(["vec_id"]), "vectors")
+    slices = {r.label: lay_slices(bounded_sample(compared.where(F.col("label") == r.label), "vec_id", "vector", FIT_ROWS),
+                                  -(-r["count"] // CELL_ROWS), similar)
+              for r in compared.groupBy("label").count().where(F.col("count") > CELL_ROWS).collect()}
+
+    def place(batches):
         for batch in batches:
-            places = []
-            for vector, label in zip(batch["vector"], batch["label"]):
-                unit = unit_rows(matrix([vector])) if label in trees else None
-                places.append([int(leaves_of(t, unit)[0]) for t in trees.get(label, ())] or [0])
-            yield batch.assign(cells=places)
+            own, first, last = np.zeros((3, len(batch)), np.int64)
+            for label, at in batch.groupby("label").indices.items():
+                if label in slices:
+                    own[at] = slices[label].slice_of(unit_rows(matrix(batch["vector"].iloc[at])), batch["vec_id"].to_numpy()[at])
+                    first[at], last[at] = slices[label].first[own[at]], slices[label].last[own[at]]
+            yield batch.assign(own=own, first=first, last=last)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        ids = table.column("vec_id").to_numpy()
-        order = np.argsort(ids)
-        ids = ids[order]
-        unit = unit_rows(matrix(table.column("vector").to_pylist()))[order]
-        out = []
-        for row, links, root in linked_rows(unit, similar):
-            out.append((int(ids[row]), ids[links], int(ids[root])))
-            if len(out) == 256:
-                yield _lists(out)
-                out = []
-        yield _lists(out)
-
-    placed = compared.mapInPandas(cells, "vec_id long, vector array<double>, label string, cells array<long>")
-    lists = saved(placed.select("vec_id", "vector", "label", F.posexplode("cells").alias("tree", "cell"))
-                  .groupBy("label", "tree", "cell").applyInArrow(link, "vec_id long, links array<long>, root long"), "neighbours")
-    roots = connected_components(lists.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = lists.groupBy("vec_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("links")))).cast("long").alias("n_links"))
+        table = pa.Table.from_batches(batches).sort_by([("own", "ascending"), ("vec_id", "ascending")])
+        ids, own = table.column("vec_id").to_numpy(), table.column("own").to_numpy()
+        # A slice whose partner is empty has nothing to be compared with here.
+        if table.column("low")[0] == table.column("high")[0] or own[0] != own[-1]:
+            links, root = count_links(unit_rows(matrix(table.column("vector").to_numpy())), int(np.searchsorted(own, own[0], "right")) % len(own), similar)
+            found = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]), pa.array(ids[root[found]])],
+                                             ["vec_id", "n_links", "root"])
+
+    placed = compared.mapInPandas(place, "vec_id long, vector array<double>, label string, own long, first long, last long")
+    links = saved(placed.withColumn("other", F.explode(F.sequence("first", "last")))
+                  .select("vec_id", "vector", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                  .groupBy("label", "low", "high").applyInArrow(link, "vec_id long, n_links long, root long"), "neighbours")
+    roots = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     return rows.select("vec_id").join(counts, "vec_id", "left").join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"),
         F.coalesce(F.coalesce("root", "vec_id") == F.col("vec_id"), F.lit(False)).alias("kept"))
-
-
-def _lists(rows: list[tuple[int, np.ndarray, int]]) -> pa.RecordBatch:
-    ids, links, roots = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(links, pa.list_(pa.int64())), pa.array(roots, pa.int64())],
-                                      ["vec_id", "links", "root"])

@@ -46,6 +46,18 @@ def test_links_of_near_duplicate_vectors_are_complete(spark):
     assert found[2].component_id == 0 and found[3].component_id == 1 and found[5].kept and found[1000].n_links == 0
 
 
+def test_links_across_the_parts_of_a_large_label_are_complete(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "CELL_ROWS", 50)
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(700, 8))
+    rows[:500] = rows[0] / np.linalg.norm(rows[0]) + 0.05 * rows[:500]
+    data = [(i, v.tolist(), 0) for i, v in enumerate(rows)]
+    found = {r.vec_id: r.n_links for r in neighbour_graph.near_duplicate_vectors(spark.createDataFrame(data, SCHEMA)).collect()}
+    unit = rows.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert [found[i] for i in range(700)] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 def test_the_longest_rule_wins_on_all_subdomains(spark):
     rules = spark.createDataFrame([("com", "/", "block"), ("a.com", "/x", "allow"), ("com", "/x/long", "block")],
                                   "host string, path string, verdict string")
