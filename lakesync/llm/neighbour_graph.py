@@ -4,7 +4,8 @@ The vectors of a large label are divided into slices across the direction in
 which they differ most.  Two vectors that are near each other are near in that
 direction as well, so a slice is compared with itself and with those slices
 only that are within reach; no link is lost.  Each pair of slices is one task
-of bounded size, which counts links instead of listing them.
+of bounded size, which counts links instead of listing them.  Equal vectors are
+compared once, as one vector with a number of copies.
 """
 
 from __future__ import annotations
@@ -77,8 +78,8 @@ def _roots(n: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         root = least
 
 
-def count_links(unit: np.ndarray, split: int, similar: float = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's number of links and the smallest row that they reach.
+def count_links(unit: np.ndarray, copies: np.ndarray, split: int, similar: float = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of links, to all copies of the rows linked with it, and the smallest row that they reach.
 
     Rows before ``split`` are compared with those from ``split`` on; with a ``split`` of 0, all rows with each other.
     """
@@ -89,9 +90,9 @@ def count_links(unit: np.ndarray, split: int, similar: float = SIMILAR) -> tuple
         if not split:
             linked[rows - at, rows] = False
         if linked.any():
-            links[rows] += linked.sum(axis=1)
+            links[rows] += (linked @ copies[split:].astype(float)).astype(np.int64)
             if split:
-                links[split:] += linked.sum(axis=0)
+                links[split:] += (copies[rows].astype(float) @ linked).astype(np.int64)
             one, other = np.nonzero(linked & (root[rows][:, None] != root[split:]))
             root = _roots(n, root[rows[one]], root[split + other])[root]
     return links, root
@@ -110,9 +111,10 @@ def near_duplicate_vectors(vectors: DataFrame, similar: float = SIMILAR, id_col:
                           vectors[label_col].cast("string").alias("label"))
     compared = saved(rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable("vector"))
                      .dropDuplicates(["vec_id"]), "vectors")
-    slices = {r.label: lay_slices(bounded_sample(compared.where(F.col("label") == r.label), "vec_id", "vector", FIT_ROWS),
+    distinct = saved(compared.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct")
+    slices = {r.label: lay_slices(bounded_sample(distinct.where(F.col("label") == r.label), "vec_id", "vector", FIT_ROWS),
                                   -(-r["count"] // CELL_ROWS), similar)
-              for r in compared.groupBy("label").count().where(F.col("count") > CELL_ROWS).collect()}
+              for r in distinct.groupBy("label").count().where(F.col("count") > CELL_ROWS).collect()}
 
     def place(batches):
         for batch in batches:
@@ -128,17 +130,22 @@ def near_duplicate_vectors(vectors: DataFrame, similar: float = SIMILAR, id_col:
         ids, own = table.column("vec_id").to_numpy(), table.column("own").to_numpy()
         # A slice whose partner is empty has nothing to be compared with here.
         if table.column("low")[0] == table.column("high")[0] or own[0] != own[-1]:
-            links, root = count_links(unit_rows(matrix(table.column("vector").to_numpy())), int(np.searchsorted(own, own[0], "right")) % len(own), similar)
+            links, root = count_links(unit_rows(matrix(table.column("vector").to_numpy())), table.column("copies").to_numpy(),
+                                      int(np.searchsorted(own, own[0], "right")) % len(own), similar)
             found = links > 0
             yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]), pa.array(ids[root[found]])],
                                              ["vec_id", "n_links", "root"])
 
-    placed = compared.mapInPandas(place, "vec_id long, vector array<double>, label string, own long, first long, last long")
+    placed = distinct.select("vec_id", "copies", "vector", "label").mapInPandas(
+        place, "vec_id long, copies long, vector array<double>, label string, own long, first long, last long")
     links = saved(placed.withColumn("other", F.explode(F.sequence("first", "last")))
-                  .select("vec_id", "vector", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                  .select("vec_id", "copies", "vector", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
                   .groupBy("label", "low", "high").applyInArrow(link, "vec_id long, n_links long, root long"), "neighbours")
     roots = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    return rows.select("vec_id").join(counts, "vec_id", "left").join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+    found = distinct.join(counts, "vec_id", "left").join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+        "label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("root"))
+    members = saved(compared.join(saved(found, "found"), ["label", "vector"]).select("vec_id", "n_links", "root"), "members")
+    return rows.select("vec_id").join(members, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"),
         F.coalesce(F.coalesce("root", "vec_id") == F.col("vec_id"), F.lit(False)).alias("kept"))

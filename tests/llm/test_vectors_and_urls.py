@@ -58,6 +58,19 @@ def test_links_across_the_parts_of_a_large_label_are_complete(spark, monkeypatch
     assert [found[i] for i in range(700)] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
 
 
+def test_equal_vectors_are_compared_once_and_all_counted(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(neighbour_graph, "CELL_ROWS", 2)
+    monkeypatch.setattr(neighbour_graph, "lay_slices", lambda *a, lay=neighbour_graph.lay_slices: compared.append(len(a[0])) or lay(*a))
+    kinds = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0]]
+    data = [(i, kinds[0 if i < 300 else i % 4], 0) for i in range(400)]
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in
+             neighbour_graph.near_duplicate_vectors(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert compared == [4]
+    assert found[0] == (349, 0, True) and found[299] == found[301] == found[396] == (349, 0, False)
+    assert found[302] == (24, 302, True) and found[399] == (24, 303, False)
+
+
 def test_the_longest_rule_wins_on_all_subdomains(spark):
     rules = spark.createDataFrame([("com", "/", "block"), ("a.com", "/x", "allow"), ("com", "/x/long", "block")],
                                   "host string, path string, verdict string")
