@@ -11,26 +11,48 @@ from lakesync.llm.storage import saved
 from lakesync.sources.tables import read_source
 
 
+# Rows that cannot be told by their document's id are numbered from here on.
+FREE_KEYS = 1 << 62
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_id`` of their own, which later stages carry on.
+
+    It is the document's id, or a free number where that is null or an earlier row has it.
+    """
+    if "row_id" in docs.columns:
+        return docs
+    placed = saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    repeated = saved(placed.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_id").alias("first"), F.count("*").alias("n"))
+                     .where("n > 1").select("doc_id", "first"), "repeated")
+    nameless = F.col("doc_id").isNull() | F.coalesce(F.col("first") != F.col("row_id"), F.lit(False))
+    return placed.join(repeated, "doc_id", "left").select(
+        *docs.columns, F.when(nameless, F.col("row_id") + FREE_KEYS).otherwise(F.col("doc_id").cast("long")).alias("row_id"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents whose row is not among the rejected, which have the ``row_id`` as their id."""
+    return docs.join(rejected.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
+    docs = _keyed(docs)
     labels = read_source(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return _without(docs, toxicity.score(docs, labels).where("score >= 0.5")).select(docs.columns)
+    return _without(docs, toxicity.score(docs, labels, id_col="row_id").where("score >= 0.5"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are most likely of poor quality go."""
+    docs = _keyed(docs)
     labels = read_source(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return _without(docs, quality.score(docs, labels).where("score < 0.3")).select(docs.columns)
+    return _without(docs, quality.score(docs, labels, id_col="row_id").where("score < 0.3"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays."""
-    return _without(docs, minhash.near_duplicates(docs).where(~F.col("kept"))).select(docs.columns)
+    """Of each group of near duplicates the document with the smallest ``row_id`` stays."""
+    docs = _keyed(docs)
+    return _without(docs, minhash.near_duplicates(docs, id_col="row_id").where(~F.col("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakesync.llm import lattice_model, minhash, quality, toxicity
 from lakesync.llm.components import connected_components
 from lakesync.llm.jobs import tokenizer_file
@@ -92,3 +93,10 @@ def test_held_out_labels_are_predicted(spark, classifier, column):
     scored = classifier.score(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id")
     right = scored.agg(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1)).cast("double"))).first()[0]
     assert right > 0.97
+
+
+def test_rows_without_an_id_of_their_own_are_removed_one_by_one(spark):
+    one, other = (" ".join(f"{word}{i}" for i in range(30)) for word in ("left", "right"))
+    rows = [(None, one), (1, one), (1, one), (None, one), (2, other), (2, one), (None, "alone")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "")
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == [(0, "alone"), (1, one), (2, other)]
