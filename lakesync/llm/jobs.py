@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from lakesync.llm import (
     byte_bpe,
+    disclosure,
+    hard_negatives,
     lattice_model,
     minhash,
     neighbour_graph,
     packing,
+    periodic_runs,
     projection_forest,
     quality,
     token_files,
@@ -97,3 +100,28 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_source(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     scored = quality.score(read_source(spark, tables_dir, "documents"), labels)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data of every document: how much of each kind, and the places of it and of the words that disclose it."""
+    found = disclosure.sanitise(read_source(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("entities", lambda e: e.kind == kind)).cast("long").alias(f"n_{kind}") for kind in disclosure.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("entities")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse(docs).withColumn("longest", periodic_runs.longest_run())
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
