@@ -24,23 +24,26 @@ Copy-on-write upsert (``upsert``):
 2. find the stored partitions and versions of those keys with a narrow scan
    of five columns;
 3. decide each key's winner and partition on that narrow data and collect
-   the affected partition *values* (bounded by the partition count);
-4. read only the affected partitions, drop the touched keys' old rows, add
+   the *values* of the partitions in which a row changes (bounded by the
+   partition count); a change that loses, or that is stored already, changes none;
+4. save the changed keys with their old rows for readers of the change feed;
+5. read only the affected partitions, drop the changed keys' old rows, add
    the winners, and write the result to a staging folder of this batch;
-5. point those partitions of the catalog table at their staged folders
+6. point those partitions of the catalog table at their staged folders
    (new partitions are added) and drop partitions the merge emptied; the
    rewritten rows are written once, and the swap is metadata only.
 
 A commit log records when a batch is staged and when it is applied, so a
 batch whose swap crashed is redone from its staging copy on restart.  The
 catalog (a metastore on a cluster) is the source of truth for which folder
-holds each partition.
+holds each partition and which full load the table stems from; the change
+log, the commit log and the change feed belong to that load.
 One writer per table is assumed; readers do not get snapshot isolation while
 an overwrite runs.
 
 A ``MERGE_ON_READ`` table takes the same upserts as appends to a change log,
 which cost no rewrite.  ``read_table`` folds the log in, and ``compact`` merges
-it into the base files from time to time.
+it into the base files from time to time, also while a batch is being written.
 """
 
 from __future__ import annotations
@@ -57,8 +60,10 @@ from pyspark.sql import types as T
 
 from lakesync.functions.times import timestamps_to_string
 from lakesync.operators.columns import BATCH_ID, META_PREFIX, PARTITION, RECORD_KEY, derive_partition
+from lakesync.plans.change_feed import BEFORE, REPLACED, ChangeFeed
+from lakesync.plans.change_log import ChangeLog, batch_order
 from lakesync.plans.files import (
-    DEFAULT_PARTITION, dynamic_partition_overwrite, list_names, partition_dirs, read_text, write_text)
+    DEFAULT_PARTITION, dynamic_partition_overwrite, partition_dirs, read_text, write_text)
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.spec import IGNORE_LATE, KEEP, MERGE_ON_READ, TableSpec
@@ -69,6 +74,10 @@ META_COLUMNS = (BATCH_ID, RECORD_KEY, PARTITION, PINNED, SEQ)
 META_TYPES = {BATCH_ID: "bigint", RECORD_KEY: "string", PARTITION: "string", PINNED: "boolean",
               SEQ: "array<bigint>"}
 INCOMING = "__incoming"
+ARRIVED = "__arrived"
+
+# Catalog property that names the full load a table stems from.
+LOAD = "lakesync.load"
 
 # Upper bound of rows per written file, so no file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -97,12 +106,15 @@ class LakeTable:
     def commits(self, commit_id: str) -> str:
         return f"{self.admin}/commits/batch={commit_id}"
 
-    def log_folders(self) -> str:
-        """Record of the change log's folders; the last one takes new batches."""
-        return f"{self.admin}/log.json"
+    def changes(self, commit_id: str) -> str:
+        return f"{self.admin}/changes/batch={commit_id}"
+
+    def change_log(self, spark: SparkSession) -> ChangeLog:
+        """The log of the latest full load; a new load starts with an empty one."""
+        return ChangeLog(spark, f"{self.admin}/change_log/{_latest_load(spark, self)['id']}")
 
-    def new_log_folder(self) -> str:
-        return f"{self.admin}/change_log/{uuid.uuid4().hex}"
+    def change_feed(self, spark: SparkSession) -> ChangeFeed:
+        return ChangeFeed(spark, f"{self.admin}/merges/{_latest_load(spark, self)['id']}")
 
     def quarantine(self) -> str:
         return f"{self.admin}/quarantine"
@@ -117,11 +129,11 @@ class LakeTable:
         return f"{self.admin}/checkpoints/{uuid.uuid4().hex}"
 
     def load(self) -> str:
-        """Record of the latest full load: its id and the folder it wrote."""
+        """Record of the latest full load, to publish it should the catalog have no table: its id and the folder it wrote."""
         return f"{self.admin}/load.json"
 
-    def dropped(self) -> str:
-        return f"{self.admin}/dropped_partitions.json"
+    def dropped(self, load_id: str | None) -> str:
+        return f"{self.admin}/dropped_partitions/{load_id}.json"
 
 
 def lake_table(ws: Workspace, spec: TableSpec, name: str | None = None) -> LakeTable:
@@ -267,26 +279,32 @@ def bulk_load_with_watermark(spark: SparkSession, table: LakeTable, rows: DataFr
     folder = f"{table.path}/load-{load_id}"
     (stored.hint("rebalance", part).sortWithinPartitions(part, spec.key)
      .write.partitionBy(part).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(folder))
-    # Only now does the published table change; a load that fails before leaves it as it was.
+    # Only now does the published table change; a load that fails before leaves it as it was.  The new
+    # table names its load, and with it its own empty change log.
     write_text(spark, table.load(), json.dumps({"id": load_id, "folder": folder}))
-    write_text(spark, table.dropped(), "[]")
-    write_text(spark, table.log_folders(), json.dumps([table.new_log_folder()]))
+    write_text(spark, table.schema_path(), stored.schema.json())
     spark.sql(f"DROP TABLE IF EXISTS {table.name}")
-    _create(spark, table, stored.schema, folder)
+    _create(spark, table, stored.schema, load_id, folder)
     spark.sql(f"ALTER TABLE {table.name} RECOVER PARTITIONS")
     save_schema(spark, table)
     return read_table(spark, table), top
 
 
 def _latest_load(spark: SparkSession, table: LakeTable) -> dict:
+    """The load that the published table stems from, or else the one to publish."""
+    if spark.catalog.tableExists(table.name):
+        found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect()}
+        if LOAD in found:
+            return {"id": found[LOAD], "folder": f"{table.path}/load-{found[LOAD]}"}
     text = read_text(spark, table.load())
     return json.loads(text) if text else {"id": None, "folder": table.path}
 
 
-def _create(spark: SparkSession, table: LakeTable, schema: T.StructType, folder: str) -> None:
+def _create(spark: SparkSession, table: LakeTable, schema: T.StructType, load_id: str, folder: str) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {table.name} ({cols}) USING parquet "
-              f"PARTITIONED BY (`{table.spec.partition_col}`) LOCATION '{_sql_text(folder)}'")
+              f"PARTITIONED BY (`{table.spec.partition_col}`) LOCATION '{_sql_text(folder)}' "
+              f"TBLPROPERTIES ('{LOAD}' = '{load_id}')")
 
 
 def overwrite_partitions(spark: SparkSession, table: LakeTable, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -324,7 +342,8 @@ def append_files(rows: DataFrame, table: LakeTable, batch_id: int) -> None:
 def publish(spark: SparkSession, table: LakeTable) -> DataFrame:
     """Make the folder's rows, new partitions included, queryable by catalog name."""
     if not spark.catalog.tableExists(table.name):
-        _create(spark, table, saved_schema(spark, table), _latest_load(spark, table)["folder"])
+        load = _latest_load(spark, table)
+        _create(spark, table, saved_schema(spark, table), load["id"], load["folder"])
     # Register folders the catalog does not list yet.  Listed partitions keep
     # their folders (a merge may have moved them to staged ones), and
     # partitions a merge emptied stay dropped.
@@ -439,66 +458,114 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
         emptied = _apply_staged(spark, table, commit_id, partitions)
         return UpsertResult(batch_id, -1, tuple(partitions), tuple(emptied), redone=True)
 
+    added = []
     if evolve:
         data_fields = T.StructType([f for f in changes.schema.fields if f.name not in table.spec.sequence])
-        evolve_schema(spark, table, data_fields)
+        added = evolve_schema(spark, table, data_fields)
     if table.spec.table_type == MERGE_ON_READ:
-        changed = append_to_log(spark, table, changes, batch_id, commit_id)
+        changed = append_to_log(spark, table, changes, batch_id)
         _record(spark, table, commit_id, "committed", [])
         return UpsertResult(batch_id, changed, (), ())
     shaped = shape_changes(changes, table.spec, spark.table(table.name).schema, batch_id)
-    return _merge(spark, table, shaped, batch_id, commit_id)
+    return _merge(spark, table, shaped, batch_id, commit_id, widened=bool(added))
 
 
 def _merge(spark: SparkSession, table: LakeTable, shaped: DataFrame, batch_id: int, commit_id: str,
-           sort: bool = False) -> UpsertResult:
+           sort: bool = False, widened: bool = False) -> UpsertResult:
     """Copy-on-write merge of shaped changes into the base files.
 
     With ``sort`` all rows of the affected partitions are dealt out anew and sorted by key, as a full load does.
+    ``widened`` tells that the table just got new columns, so changes stored before may bring values for them.
     """
     spec = table.spec
     key, ordering, part = spec.key, spec.ordering, spec.partition_col
     stored_all = spark.table(table.name)
     schema = stored_all.schema
     incoming = resolve_incoming(shaped, spec).persist()
+    stored = effect = None
     try:
         stats = incoming.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("null_keys")).first()
         if stats["null_keys"]:
             raise NullKeyError(f"changes without {key} cannot be merged")
-        if stats["n"] == 0:
-            return UpsertResult(batch_id, 0, (), ())
-        keys = incoming.select(key)
-
-        # The probe result (touched keys only) is kept, so the table is probed once.
-        # Every stored row of a touched key is replaced, so its partitions are
-        # affected; the merge itself needs only the key's best stored row, taken
-        # with a group limit that trims each key inside every task before the
-        # shuffle (a key stored a million times costs one row per task).
-        narrow_cols = [key, ordering, SEQ, PINNED, part]
-        narrow = stored_all.select(*narrow_cols).join(keys, key, "left_semi").persist()
-        decided = resolve_latest(best_stored(narrow, spec).withColumn(INCOMING, F.lit(0))
-                                 .unionByName(incoming.select(*narrow_cols, INCOMING)), spec)
-        affected = sorted({r[0] for r in narrow.select(part).union(decided.select(part)).distinct().collect()},
-                          key=lambda v: (v is None, v))
-        narrow.unpersist()
-
-        old = stored_all.where(_in_partitions(part, affected))
-        old_kept = old.join(keys, key, "left_anti")
-        old_touched = best_stored(old.join(keys, key, "left_semi"), spec).withColumn(INCOMING, F.lit(0))
-        winners = resolve_latest(old_touched.unionByName(incoming), spec).drop(INCOMING)
-        if sort:
-            new_content = old_kept.unionByName(winners).hint("rebalance", part).sortWithinPartitions(part, key)
-        else:
-            new_content = old_kept.unionByName(winners.hint("rebalance", part))
-        (new_content.select(*schema.names).write.mode("overwrite").partitionBy(part)
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(table.staging(commit_id)))
-        _record(spark, table, commit_id, "staged", affected)
+
+        # One probe of the table finds, for every touched key, where its copies are and which is the best
+        # one.  Copies are counted before the shuffle, so a key stored a million times costs one row per task.
+        narrow = stored_all.select(key, ordering, SEQ, PINNED, part).join(incoming.select(key), key, "left_semi")
+        stored = narrow.groupBy(key, part).agg(F.count(F.lit(1)).alias("copies"),
+                                               F.max(F.struct(ordering, SEQ, PINNED)).alias("best")).persist()
+        candidates = best_stored(stored.select(key, "best.*", part), spec).withColumn(INCOMING, F.lit(0))
+        decided = resolve_latest(candidates.unionByName(incoming.select(*candidates.columns)), spec)
+        effect = _effects(stored, candidates, decided, spec, widened).persist()
+        affected = _partition_values(effect.where("affected").select(part))
+        if not affected:
+            _record(spark, table, commit_id, "committed", [])
+            table.change_feed(spark).add(commit_id, [], None)
+            return UpsertResult(batch_id, int(stats["n"]), (), ())
+
+        # The changed keys' rows before the merge serve both the merge and readers of the change feed.
+        keys = effect.where("changed").groupBy(key).agg(F.bool_or(REPLACED).alias(REPLACED))
+        held = _partition_values(effect.where("changed and copies > 0").select(part))
+        before = best_stored(stored_all.where(_in_partitions(part, held)).join(keys.select(key), key, "left_semi"), spec)
+        before = before.select(key, F.struct(*[F.col(f"`{c}`") for c in schema.names]).alias(BEFORE))
+        keys.join(before, key, "left").write.mode("overwrite").parquet(table.changes(commit_id))
+        changed = spark.read.parquet(table.changes(commit_id))
+
+        old_kept = stored_all.where(_in_partitions(part, affected)).join(changed.select(key), key, "left_anti")
+        old = changed.where(F.col(BEFORE).isNotNull()).select(f"{BEFORE}.*").withColumn(INCOMING, F.lit(0))
+        new = incoming.join(changed.select(key), key, "left_semi").select(*old.columns)
+        # A winner that stays in a partition without changes is there already.
+        winners = resolve_latest(old.unionByName(new), spec).drop(INCOMING).where(_in_partitions(part, affected))
+        _stage(spark, table, old_kept, winners, affected, commit_id, sort)
     finally:
-        incoming.unpersist()
+        for df in (incoming, stored, effect):
+            if df is not None:
+                df.unpersist()
     emptied = _apply_staged(spark, table, commit_id, affected)
     return UpsertResult(batch_id, int(stats["n"]), tuple(affected), tuple(emptied))
 
 
+def _effects(stored: DataFrame, best: DataFrame, decided: DataFrame, spec: TableSpec, widened: bool) -> DataFrame:
+    """Every partition that stores a touched key or gets it, with what the merge does to the key there.
+
+    ``replaced``: a change wins.  One at the same version and position as the stored row is that row already
+    and does not count.  ``changed``: something happens to the key in any partition.  ``affected``: in this one.
+    """
+    key, part = spec.key, spec.partition_col
+    version = F.struct(spec.ordering, SEQ)
+    known = best.select(key, version.alias("__stored"), F.col(SEQ).isNotNull().alias("__placed"))
+    winner = decided.join(known, key, "left").select(
+        key, F.col(part).alias("__target"),
+        ((F.col(INCOMING) == 1) & (F.lit(widened) | ~(F.coalesce("__placed", F.lit(False)) & F.col("__stored").eqNullSafe(version)))).alias(REPLACED))
+    places = stored.select(key, part, "copies").unionByName(
+        winner.where(REPLACED).select(key, F.col("__target").alias(part), F.lit(0).cast("bigint").alias("copies")))
+    places = places.groupBy(key, part).agg(F.sum("copies").alias("copies")).join(winner, key)
+    affected = F.col(REPLACED) | (F.col("copies") > 1) | ~F.col(part).eqNullSafe(F.col("__target"))
+    return places.select(key, part, "copies", REPLACED, affected.alias("affected"),
+                         F.bool_or(affected).over(Window.partitionBy(key)).alias("changed"))
+
+
+def _partition_values(rows: DataFrame) -> list:
+    """The distinct partition values of one column; their number is bounded by the table's partitions."""
+    return sorted((r[0] for r in rows.distinct().collect()), key=lambda v: (v is None, v))
+
+
+def _stage(spark: SparkSession, table: LakeTable, kept: DataFrame, changed: DataFrame, affected: list, commit_id: str,
+           sort: bool = False) -> None:
+    """Write the new content of the affected partitions to the batch's staging folder."""
+    part = table.spec.partition_col
+    if sort:
+        rows = kept.unionByName(changed).hint("rebalance", part).sortWithinPartitions(part, table.spec.key)
+    else:
+        rows = kept.unionByName(changed.hint("rebalance", part))
+    (rows.select(*spark.table(table.name).schema.names).write.mode("overwrite").partitionBy(part)
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(table.staging(commit_id)))
+    _record(spark, table, commit_id, "staged", affected)
+
+
+def _by_version(spec: TableSpec) -> list[Column]:
+    return [F.col(spec.ordering).desc_nulls_last(), F.col(SEQ).desc_nulls_last()]
+
+
 def best_stored(stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's best stored row: highest version, then highest position.
 
@@ -507,16 +574,20 @@ def best_stored(stored: DataFrame, spec: TableSpec) -> DataFrame:
     """
     from lakesync.operators.windows import latest_per_group
 
-    order = [F.col(spec.ordering).desc_nulls_last(), F.col(SEQ).desc_nulls_last()]
-    return latest_per_group(stored, [spec.key], order)
+    return latest_per_group(stored, [spec.key], [*_by_version(spec), F.col(spec.partition_col).desc_nulls_last()])
 
 
 def resolve_incoming(shaped: DataFrame, spec: TableSpec) -> DataFrame:
-    """Reduce shaped changes to one per key: highest version, then highest position."""
+    """Reduce shaped changes to one per key: highest version, then highest position.
+
+    Where every change wins however old it is, the latest batch of a change log comes first.
+    """
     from lakesync.operators.windows import latest_per_group
 
-    order = [F.col(spec.ordering).desc_nulls_last(), F.col(SEQ).desc_nulls_last()]
-    return latest_per_group(shaped, [spec.key], order)
+    if ARRIVED not in shaped.columns:
+        return latest_per_group(shaped, [spec.key], _by_version(spec))
+    latest = [] if spec.late == IGNORE_LATE else [F.col(ARRIVED).desc()]
+    return latest_per_group(shaped, [spec.key], latest + _by_version(spec)).drop(ARRIVED)
 
 
 def catalog_partitions(spark: SparkSession, table: LakeTable) -> set:
@@ -556,18 +627,19 @@ def _apply_staged(spark: SparkSession, table: LakeTable, commit_id: str, affecte
     dropped = (_dropped_partitions(spark, table) | set(emptied)) - set(staged)
     _save_dropped(spark, table, dropped)
     spark.catalog.refreshTable(table.name)
+    table.change_feed(spark).add(commit_id, affected, table.changes(commit_id))
     _record(spark, table, commit_id, "committed", affected)
     return emptied
 
 
 def _dropped_partitions(spark: SparkSession, table: LakeTable) -> set:
     """Partitions a merge emptied; their old folders must not come back on publishing."""
-    text = read_text(spark, table.dropped())
+    text = read_text(spark, table.dropped(_latest_load(spark, table)["id"]))
     return set(json.loads(text)) if text else set()
 
 
 def _save_dropped(spark: SparkSession, table: LakeTable, dropped: set) -> None:
-    write_text(spark, table.dropped(), json.dumps(sorted(dropped, key=lambda v: (v is None, v))))
+    write_text(spark, table.dropped(_latest_load(spark, table)["id"]), json.dumps(sorted(dropped, key=lambda v: (v is None, v))))
 
 
 def _sql_text(value: str) -> str:
@@ -577,67 +649,114 @@ def _sql_text(value: str) -> str:
 # ---------------------------------------------------------------- merge on read
 
 
-def _log_folders(spark: SparkSession, table: LakeTable) -> list[str]:
-    text = read_text(spark, table.log_folders())
-    return json.loads(text) if text else [f"{table.admin}/log"]
-
-
-def _read_log(spark: SparkSession, table: LakeTable, folders: list[str]) -> DataFrame | None:
-    """The shaped changes in those folders of the log; None if there are no batches."""
-    batches = [f"{folder}/{name}" for folder in folders for name in list_names(spark, folder)]
-    if not batches:
-        return None
-    return spark.read.schema(spark.table(table.name).schema).parquet(*batches).withColumn(INCOMING, F.lit(1))
+def _logged(spark: SparkSession, table: LakeTable, batches: list[str]) -> DataFrame:
+    """The shaped changes of those batches of the change log."""
+    log = table.change_log(spark)
+    rows = spark.read.schema(spark.table(table.name).schema).parquet(*[log.folder(b) for b in batches])
+    return rows.withColumns({INCOMING: F.lit(1), ARRIVED: batch_order()})
 
 
-def append_to_log(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id: int,
-                  commit_id: str | None = None) -> int:
+def append_to_log(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id: int) -> int:
     """Write a change batch to the change log and return its number of rows; base files are untouched.
 
-    The batch is named by ``commit_id``, or by its batch id.  Writing the same name again replaces that
-    batch, so a replay is safe.
+    Logging the same batch twice does no harm: it is merged like any other repeated change.
     """
     shaped = shape_changes(changes, table.spec, spark.table(table.name).schema, batch_id).drop(INCOMING)
     counts = shaped.agg(F.count(F.lit(1)).alias("rows"), F.count(table.spec.key).alias("keys")).first()
     if counts["keys"] < counts["rows"]:
         raise NullKeyError(f"changes without {table.spec.key} cannot be merged")
-    name = batch_id if commit_id is None else commit_id
-    shaped.write.mode("overwrite").parquet(f"{_log_folders(spark, table)[-1]}/batch-{name}")
+    table.change_log(spark).append(shaped)
     return counts["rows"]
 
 
-def merge_on_read(spark: SparkSession, table: LakeTable) -> DataFrame:
-    """The base table with the change log folded in, resolved per key at read time."""
+def merge_on_read(spark: SparkSession, table: LakeTable, origin: str | None = None) -> DataFrame:
+    """The base table with the change log folded in, resolved per key at read time.
+
+    ``origin`` names a column to add that tells whether a row comes from the ``log`` or the ``base``.
+    """
     spec = table.spec
     base = spark.table(table.name)
-    log = _read_log(spark, table, _log_folders(spark, table))
-    if log is None:
-        return without_meta(base, spec.partition_col)
+
+    def shown(rows: DataFrame) -> DataFrame:
+        seen = without_meta(rows.drop(INCOMING), spec.partition_col)
+        if origin is None:
+            return seen
+        return rows.select(*[F.col(f"`{c}`") for c in seen.columns],
+                           F.when(F.col(INCOMING) == 1, F.lit("log")).otherwise(F.lit("base")).alias(origin))
+
+    base = base.withColumn(INCOMING, F.lit(0))
+    batches = table.change_log(spark).open_batches()
+    if not batches:
+        return shown(base)
+    log = _logged(spark, table, batches)
     log_keys = log.select(spec.key).distinct()
-    touched = best_stored(base.join(log_keys, spec.key, "left_semi"), spec).withColumn(INCOMING, F.lit(0))
+    touched = best_stored(base.join(log_keys, spec.key, "left_semi"), spec)
     untouched = base.join(log_keys, spec.key, "left_anti")
     changes = resolve_incoming(log, spec)
-    merged = untouched.unionByName(resolve_latest(touched.unionByName(changes), spec).drop(INCOMING))
-    return without_meta(merged, spec.partition_col)
+    return shown(untouched.unionByName(resolve_latest(touched.unionByName(changes), spec)))
 
 
 def compact(spark: SparkSession, table: LakeTable, batch_id: int) -> list[UpsertResult]:
     """Merge the change log into the base files; reads give the same rows before and after.
 
-    New batches go to a new log folder first.  A full folder leaves the log only when its merge is
-    committed, so a compaction that crashed is finished by the next one.
+    It takes the batches whose writing has ended when it starts, after finishing a compaction that broke off.
+    Returns what was merged.
     """
-    folders, done = _log_folders(spark, table), []
-    if list_names(spark, folders[-1]):
-        folders.append(table.new_log_folder())
-        write_text(spark, table.log_folders(), json.dumps(folders))
-    while len(folders) > 1:
-        name = f"compact-{folders[0].rsplit('/', 1)[-1]}"
+    log, done = table.change_log(spark), []
+    for _ in range(2 if log.unfinished() else 1):
+        planned = log.begin_compaction()
+        if planned is None:
+            break
+        name, batches = planned
         state, partitions = _commit_state(spark, table, name)
         if state == "staged":
             _apply_staged(spark, table, name, partitions)
         elif state is None:
-            done.append(_merge(spark, table, _read_log(spark, table, folders[:1]), batch_id, name, sort=True))
-        folders = folders[1:]
-        write_text(spark, table.log_folders(), json.dumps(folders))
+            done.append(_merge(spark, table, _logged(spark, table, batches), batch_id, name, sort=True))
+        log.end_compaction()
     return done
+
+
+# ---------------------------------------------------------------- repairs and changes
+
+
+def set_column(spark: SparkSession, table: LakeTable, keys: DataFrame, column: str, value: str | None) -> UpsertResult:
+    """Set one column of the rows with the given keys, whatever their version; all else stays as it is.
+
+    Only partitions are rewritten in which a row changes, so a repeated call does nothing.
+    """
+    spec = table.spec
+    key, part = spec.key, spec.partition_col
+    if spec.table_type == MERGE_ON_READ:
+        raise ValueError("compact the table and open it as copy-on-write to change stored rows")
+    commit_id, stored = uuid.uuid4().hex, spark.table(table.name)
+    wrong = stored.where(~F.col(column).eqNullSafe(F.lit(value))).join(keys.select(key).distinct(), key, "left_semi")
+    affected = _partition_values(wrong.select(part))
+    if not affected:
+        return UpsertResult(0, 0, (), ())
+    whole = F.struct(*[F.col(f"`{c}`") for c in stored.columns])
+    wrong.where(_in_partitions(part, affected)).select(key, F.lit(True).alias(REPLACED), whole.alias(BEFORE)) \
+        .write.parquet(table.changes(commit_id))
+    changed = spark.read.parquet(table.changes(commit_id)).select(key).distinct()
+    in_reach = stored.where(_in_partitions(part, affected))
+    data_type = stored.schema[column].dataType
+    _stage(spark, table, in_reach.join(changed, key, "left_anti"),
+           in_reach.join(changed, key, "left_semi").withColumn(column, F.lit(value).cast(data_type)), affected, commit_id)
+    emptied = _apply_staged(spark, table, commit_id, affected)
+    return UpsertResult(0, changed.count(), tuple(affected), tuple(emptied))
+
+
+def changes_after(spark: SparkSession, table: LakeTable, merge: int) -> DataFrame:
+    """The rows that merges after the given one added or replaced, as stored now, each with ``before``, its old row.
+
+    ``merge`` is a number from the table's change feed; 0 stands for the full load.  ``before`` has the
+    stored columns and is null for a new key.  Laying the rows over the table as of that merge gives the table of now.
+    """
+    key, part = table.spec.key, table.spec.partition_col
+    feed, stored = table.change_feed(spark), spark.table(table.name)
+    changed = feed.changed_keys(key, merge)
+    if changed is None:
+        return without_meta(stored, part).withColumn(BEFORE, F.lit(None).cast(stored.schema)).limit(0)
+    partitions = sorted({p for m in feed.merges(merge) for p in m.partitions}, key=lambda v: (v is None, v))
+    rows = without_meta(stored.where(_in_partitions(part, partitions)), part)
+    return rows.join(changed, key).select(*rows.columns, BEFORE)

@@ -9,9 +9,11 @@ never split between polls.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.times import timestamps_to_string
@@ -80,39 +82,45 @@ def poll_changes(spark: SparkSession, source: DataFrame, spec: TableSpec, state:
     return Poll(spark.read.parquet(path), last, hi)
 
 
-def poll_pages(spark: SparkSession, source: DataFrame, spec: TableSpec, state: StateStore, out_path: str,
-               page_size: int = 100_000, last: int | None = None) -> DataFrame:
-    """Poll in pages of the ``page_size`` lowest offsets until a page comes back empty.
-
-    Each page starts above the previous page's largest offset, and the offset
-    is saved after each page is written.  A page's upper bound is the exact
-    ``page_size``-th offset above the last one, found without sorting the
-    column (see ``value_at_rank``); the page is then read as a plain parallel
-    range ``(last, bound]``, so no single task ever merges a page from every
-    task.  Offsets must be unique.  Returns every polled row's offset, page
-    number and the final offset.
+def with_rank(spark: SparkSession, rows: DataFrame, col: str, path: str) -> DataFrame:
+    """The rows with ``rank``, their place from 1 in ascending order of a column, without bringing them together.
+
+    The rows are dealt into ranges and written sorted, one file for each range.  A row's rank is its place in its
+    file after all rows of the lower ranges.
     """
-    from lakesync.operators.aggregates import value_at_rank
+    rows.repartitionByRange(col).sortWithinPartitions(col).write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    place = stored.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = place.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"), F.min(col).alias("__first"))
+    lower = files.select("__file", (F.sum("__n").over(Window.orderBy("__first")) - F.col("__n")).alias("__lower"))  # a row for each file
+    return place.join(lower, "__file").withColumn("rank", F.col("__lower") + F.col("__row") + 1).drop("__file", "__row", "__lower")
+
 
+def poll_pages(spark: SparkSession, source: DataFrame, spec: TableSpec, state: StateStore, out_path: str,
+               page_size: int = 100_000, last: int | None = None,
+               deliver: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Poll whole rows in pages of the ``page_size`` lowest offsets until caught up.
+
+    The source is read once: rows above the saved offset are put in order, ranked and cut into pages.
+    Each page is written in change-record shape and handed to ``deliver``, and only then its largest offset is saved, so
+    a run that breaks off resumes with the page it was at.  Offsets must be unique.  Returns the rows of all
+    pages with ``page`` (from 1) and ``final_offset``.
+    """
     col = spec.offset_column
     last = state.value(spec.name, col, 0) if last is None else last
-    page, paths = 1, []
-    while True:
-        remaining = source.where(above(col, last))
-        n = remaining.count()
-        if n == 0:
-            break
-        bound = value_at_rank(remaining, col, min(page_size, n), count=n)
-        path = f"{out_path}/page={page}"
-        remaining.where(F.col(col) <= F.lit(bound)).select(col).write.mode("overwrite").parquet(path)
+    run = f"{out_path}/run-{uuid.uuid4().hex}"
+    ranked = with_rank(spark, wire_rows(source.where(above(col, last)), spec), col, f"{run}/ordered")
+    number = F.ceil(F.col("rank") / page_size).cast("int")
+    bounds = ranked.groupBy(number.alias("page")).agg(F.max(col).alias("bound")).orderBy("page").collect()  # a row for each page
+    ordered = spark.read.schema(ranked.drop("rank").schema).parquet(f"{run}/ordered")
+    for page, bound in bounds:
+        rows = ordered.where(above(col, last, bound))
+        rows.withColumn("page", F.lit(page)).write.parquet(f"{run}/pages/upto={bound}")
+        if deliver is not None:
+            deliver(rows)
         last = bound
         state.put(spec.name, col, last)
-        paths.append((page, path))
-        page += 1
-    if not paths:
-        return spark.createDataFrame([], f"{col} bigint, page int, final_offset bigint")
-    pages = None
-    for number, path in paths:
-        df = spark.read.schema(f"{col} bigint").parquet(path).withColumn("page", F.lit(number))
-        pages = df if pages is None else pages.unionByName(df)
+    if not bounds:
+        return ordered.withColumns({"page": F.lit(0), "final_offset": F.lit(last).cast("long")})
+    pages = spark.read.schema(ordered.withColumn("page", F.lit(0)).schema).parquet(*[f"{run}/pages/upto={b}" for _, b in bounds])
     return pages.withColumn("final_offset", F.lit(last).cast("long"))
