@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -420,3 +422,24 @@ j AS (
 )
 SELECT * FROM j WHERE difference IS NOT NULL
 """
+
+
+# Arrival times between which the label changes of partition_health are merged, a batch each.
+MERGE_TIMES = (dt.datetime(2020, 12, 9), dt.datetime(2020, 12, 17), dt.datetime(2020, 12, 25))
+
+
+def partition_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, rows, bytes and merges of every label partition after four merges of the topic, about one a week."""
+    _, table = load_labels(spark, tables_dir)
+    schema = columns.wire_schema(labels_source(spark, tables_dir).schema)
+    changes = timestamps_to_string(topic.valid_rows(decoded_feed(spark, tables_dir), schema, keep=(*LABELS.sequence, "kafka_ts")))
+    for number, (since, until) in enumerate(zip((None, *MERGE_TIMES), (*MERGE_TIMES, None)), 1):
+        arrived = F.col("kafka_ts")
+        part = changes if since is None else changes.where(arrived >= str(since))
+        upsert(spark, table, (part if until is None else part.where(arrived < str(until))).drop("kafka_ts"), batch_id=number)
+    return checks.partition_health(spark, table)
+
+
+def field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the landed label records against the registered label schema."""
+    return checks.field_drift(label_feed(spark, tables_dir), columns.wire_schema(labels_source(spark, tables_dir).schema))

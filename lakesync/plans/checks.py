@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesync.functions.times import epoch_seconds, epoch_seconds_of_wall_clock
 from lakesync.operators.filters import DELETE_MARKER, in_range
 from lakesync.operators.windows import precombine
+from lakesync.plans.lake import LakeTable
+from lakesync.sources.changes import is_one_object
+from lakesync.streaming.consumer import consumed_files
 
 
 def table_health(df: DataFrame, key: str, ordering: str, marker: str = "sysevent") -> DataFrame:
@@ -162,3 +167,49 @@ def key_differences(source: DataFrame, lake: DataFrame, key: str, ordering: str)
             .select(key, "difference", "source_version", "lake_version",
                     F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
                     F.coalesce("lake_rows", F.lit(0)).alias("lake_rows")))
+
+
+def partition_health(spark: SparkSession, table: LakeTable) -> DataFrame:
+    """Per lake partition: its data files, rows and bytes as readers use them, and how many merges changed it.
+
+    Merges count since the latest full load, from the table's change feed.
+    """
+    part = table.spec.partition_col
+    files = spark.table(table.name).select(part, "_metadata.file_path", "_metadata.file_size").groupBy(part, "file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("bytes"))
+    stored = files.groupBy(part).agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    merged = Counter(p for m in table.change_feed(spark).merges() for p in m.partitions)
+    merges = spark.createDataFrame(list(merged.items()), "__part string, merges int")
+    return stored.join(merges, F.col(part).eqNullSafe(F.col("__part")), "left").select(
+        part, "files", "rows", "bytes", F.coalesce("merges", F.lit(0)).alias("merges"))
+
+
+def field_drift(feed: DataFrame, schema: T.StructType, payload: str = "payload",
+                position: Sequence[str] = ("kafka_partition", "kafka_offset"), arrived: str = "kafka_ts") -> DataFrame:
+    """The fields of landed records against the registered ones: how many records carry each, and from when to when.
+
+    Names are compared exactly.  Redelivered records count once; payloads that are not one JSON object are ignored.
+    """
+    records = feed.where(is_one_object(payload)).select(*position, arrived, F.json_object_keys(payload).alias("fields")).dropDuplicates(list(position))
+    found = records.select(arrived, F.explode(F.array_distinct("fields")).alias("field")).groupBy("field").agg(
+        F.count(F.lit(1)).alias("records"), F.min(arrived).alias("first_seen"), F.max(arrived).alias("last_seen"))
+    registered = feed.sparkSession.createDataFrame([(n,) for n in schema.names], "field string").withColumn("registered", F.lit(True))
+    return registered.join(found, "field", "full").select(
+        "field", F.coalesce("registered", F.lit(False)).alias("registered"), F.coalesce("records", F.lit(0)).alias("records"), "first_seen", "last_seen")
+
+
+def consumer_lag(topic: DataFrame, checkpoint: str, partition: str = "kafka_partition", offset: str = "kafka_offset",
+                 arrived: str = "kafka_ts") -> DataFrame:
+    """Per topic partition: the last offset that a sync has consumed, the last one landed, and what waits since when.
+
+    ``topic`` reads the landed files; which of them are consumed is taken from the progress that the stream saved in its checkpoint.
+    """
+    spark = topic.sparkSession
+    consumed = consumed_files(spark, checkpoint)
+    landed = topic.select(partition, offset, arrived, F.col("_metadata.file_path").alias("file"))
+    records = landed.join(consumed, "file", "left").groupBy(partition, offset).agg(
+        F.bool_or(F.col("consumed").isNotNull()).alias("consumed"), F.min(arrived).alias(arrived))
+    waits = ~F.col("consumed")
+    return records.groupBy(partition).agg(
+        F.max(F.when(F.col("consumed"), F.col(offset))).alias("consumed_offset"), F.max(offset).alias("landed_offset"),
+        F.count_if(waits).alias("waiting_records"), F.min(F.when(waits, F.col(arrived))).alias("waiting_since"))

@@ -8,11 +8,14 @@ make a replayed batch change nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakesync.plans.files import list_names, read_text
 from lakesync.plans.lake import LakeTable, upsert
 
 
@@ -73,3 +76,16 @@ def run_upsert_stream(table: LakeTable, stream: DataFrame, decode_batch: BatchDe
     # listing of the rewritten partitions.
     stream.sparkSession.catalog.refreshTable(table.name)
     return run
+
+
+def consumed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The topic files whose records a stream has taken, as ``file``, with ``consumed`` true, from its checkpoint.
+
+    The checkpoint lists the files of every batch; those of a batch that has not been committed don't count.
+    """
+    done = [int(n) for n in list_names(spark, f"{checkpoint}/commits") if n.isdigit()]
+    if not done:
+        return spark.createDataFrame([], "file string, consumed boolean")
+    last = json.loads(read_text(spark, f"{checkpoint}/offsets/{max(done)}").strip().splitlines()[-1])["logOffset"]
+    entries = spark.read.text(f"{checkpoint}/sources/0").select(F.from_json("value", "path string, batchId bigint").alias("e"))
+    return entries.where(F.col("e.batchId") <= last).select(F.col("e.path").alias("file")).distinct().withColumn("consumed", F.lit(True))
