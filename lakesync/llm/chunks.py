@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -22,8 +23,9 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # ASCII punctuation but the apostrophe, which can begin a contraction.
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"
 
-# Latin letters; anything beyond them stays with its neighbours in one chunk.
-LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+# Latin letters; anything beyond them stays with its neighbours in one chunk.  The dotted capital I is left
+# out: lower-casing gives it a combining dot, which tokenizers may put with the punctuation that follows.
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 
 # Words and punctuation runs that begin with at most one space, and white space as byte-level BPE splits it.
 SPACED_CHUNKS = re.compile(
@@ -72,9 +74,15 @@ class ChunkEncoder:
         if self.lowers:
             texts = [t.encode().lower().decode() for t in texts]
         cut = [self.pattern.findall(t) for t in texts]
-        new = list({c for chunks in cut for c in chunks if c not in self.known})
+        # Each chunk is looked up once; looking up is what costs most.
+        ids = [list(map(self.known.get, chunks)) for chunks in cut]
+        missing = [[i for i, found in enumerate(of) if found is None] for of in ids]
+        new = list({chunks[i] for chunks, places in zip(cut, missing) for i in places})
         self.known.update(zip(new, self.encode(new)))
-        ids = [b"".join([self.known[c] for c in chunks]) for chunks in cut]
+        for chunks, of, places in zip(cut, ids, missing):
+            for i in places:
+                of[i] = self.known[chunks[i]]
+        ids = [b"".join(of) for of in ids]
         # Frequent chunks come early, so those that filled the cache stay.
         room = self.cached - len(self.known) + len(new)
         for i, c in enumerate(new):
@@ -107,9 +115,16 @@ def library_encoder(path: str) -> ChunkEncoder:
     pattern = SPACED_CHUNKS if tokenizer.encode(" ", add_special_tokens=False).ids else BARE_CHUNKS
 
     def encode(chunks: list[str]) -> list[bytes]:
+        # Many chunks in one request, each told from the others by its number, cost far less than one each.
         # The library's results take many times the ids' own memory, so few are held at a time.
-        return [array("I", found.ids).tobytes() for at in range(0, len(chunks), LIBRARY_CHUNKS)
-                for found in tokenizer.encode_batch_fast(chunks[at:at + LIBRARY_CHUNKS], add_special_tokens=False)]
+        ids = []
+        for at in range(0, len(chunks), LIBRARY_CHUNKS):
+            part = chunks[at:at + LIBRARY_CHUNKS]
+            found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            encoded = array("I", found.ids).tobytes()
+            ends = [4 * n for n in np.searchsorted(np.array(found.word_ids, np.int64), np.arange(1, len(part) + 1)).tolist()]
+            ids += [encoded[start:end] for start, end in zip([0, *ends], ends)]
+        return ids
 
     lowers = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
     return ChunkEncoder(encode, pattern, lowers=lowers)
