@@ -141,6 +141,7 @@ def score(docs: DataFrame, train: Column, vocabulary_path: str, id_col: str = "d
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"), F.monotonically_increasing_id().alias("row"))
+    rows = saved(rows, "numbered")  # numbers differ from run to run, so they are given once
     counted = saved(count_words(rows), "words")
     n_texts = rows.where("train").count()
     log_pieces = fit(counted, vocabulary_path)

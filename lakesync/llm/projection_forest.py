@@ -113,16 +113,24 @@ def blocks_of(sizes: np.ndarray) -> Blocks:
     return Blocks((np.cumsum(sizes) - sizes) // BLOCK_ROWS, np.maximum(1, -(-sizes // BLOCK_ROWS)))
 
 
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Rows divided by a power of two each, which changes no cosine and keeps squares of very large or small numbers in range."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, searched: float = SEARCHED,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors by cosine of each row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``; equal scores rank by id.  With fewer
     than ``k`` others all are returned.  Vectors without a direction (null, zero, with null or
-    non-finite components) and rows without an id take no part.  Repeated rows count once.
+    non-finite components) and rows without an id take no part.  Rows with the same id count once, as the one with
+    the smallest vector.  An empty table gives no rows, and other columns are ignored.
     """
     rows = vectors.select(vectors[id_col].cast("long").alias("vec_id"), vectors[vector_col].cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query")).where(F.col("vec_id").isNotNull() & usable("vector"))
+    # Copies of a row would otherwise take the places of its neighbours in every block.
+    rows = rows.groupBy("vec_id").agg(F.min(F.struct("vector", "is_query")).alias("row")).select("vec_id", "row.*")
     sample = bounded_sample(rows, "vec_id", "vector", FIT_ROWS)
     random = np.random.default_rng(7)
     trees = [grow(sample, LEAF_ROWS, random) for _ in range(TREES)] if len(sample) else []
@@ -162,7 +170,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, searched: float =
         found = []
         if len(candidates) and len(queries):
             ids, leaf = candidates["vec_id"].to_numpy(), candidates["leaf"].to_numpy()
-            plain = matrix(candidates["vector"])
+            plain = _scaled(matrix(candidates["vector"]))
             unit = unit_rows(plain)
             for query_id, query, leaves in zip(queries["query_id"], queries["query"], queries["leaves"]):
                 near = unit @ unit_rows(matrix([query]))[0]
@@ -170,7 +178,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, searched: float =
                 least = np.partition(near, -k)[-k] if len(near) > k else -1.5
                 best = np.flatnonzero(near >= max(least - 1e-9, -1.5))
                 # Summed in the same order for every vector, so equal vectors get equal scores.
-                query = np.asarray(query, np.float64)
+                query = _scaled(matrix([query]))[0]
                 score = (plain[best] * query).sum(axis=1) / (np.sqrt((plain[best] ** 2).sum(axis=1)) * np.sqrt((query ** 2).sum()))
                 order = np.lexsort((ids[best], -score))[:k]
                 found += [(query_id, int(ids[best[i]]), float(score[i])) for i in order]

@@ -126,7 +126,8 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 not); rows with nulls are ignored.  A null text
     is empty.  Rows are kept one to one.  If the labelled documents are all of one kind, or none,
-    every score is that kind's label, or 0.
+    every score is that kind's label, or 0.  With so few that either part of them lacks a kind, the trees learn
+    from all and their answers are not calibrated.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna().dropDuplicates(["doc_id"])
@@ -139,8 +140,11 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return found.select("doc_id", F.lit(kinds[0] if kinds else 0.0).alias("score"))
     # Trees learn from three quarters; the calibration sees their answers on the rest.
     calibrates = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
-    trees = GBTClassifier(maxIter=20, maxDepth=3, seed=1).fit(labelled.where(~calibrates))
+    both = labelled.select("label", calibrates).distinct().count() == 4
+    trees = GBTClassifier(maxIter=20, maxDepth=3, seed=1).fit(labelled.where(~calibrates) if both else labelled)
     answer = vector_to_array("probability")[1].alias("answer")
+    if not both:
+        return trees.transform(found).select("doc_id", answer.alias("score"))
     curve = IsotonicRegression(featuresCol="answer", predictionCol="score").fit(
         trees.transform(labelled.where(calibrates)).select("label", answer))
     labelled.unpersist()
