@@ -15,44 +15,57 @@ from lakesync.sources.tables import read_source
 FREE_KEYS = 1 << 62
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_id`` of their own, which later stages carry on.
+# Marks the column that tells rows apart, whatever its name, also after writing and reading.
+KEY_MARK = {"corpus_row_key": True}
 
-    It is the document's id, or a free number where that is null or an earlier row has it.
+
+def _unused(columns: list[str], name: str) -> str:
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own for each row, which later stages carry on, and the key's name.
+
+    The key is the document's id, or a free number where that is null or an earlier row has it.
     """
-    if "row_id" in docs.columns:
-        return docs
-    placed = saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-    repeated = saved(placed.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_id").alias("first"), F.count("*").alias("n"))
-                     .where("n > 1").select("doc_id", "first"), "repeated")
-    nameless = F.col("doc_id").isNull() | F.coalesce(F.col("first") != F.col("row_id"), F.lit(False))
-    return placed.join(repeated, "doc_id", "left").select(
-        *docs.columns, F.when(nameless, F.col("row_id") + FREE_KEYS).otherwise(F.col("doc_id").cast("long")).alias("row_id"))
+    for field in docs.schema.fields:
+        if field.metadata == KEY_MARK:
+            return docs, field.name
+    key = _unused(docs.columns, "row_key")
+    placed = saved(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    repeated = saved(placed.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.min(key).alias("first"), F.count("*").alias("n"))
+                     .where("n > 1").select("id", "first"), "repeated")
+    joined = placed.join(repeated, placed["doc_id"] == repeated["id"], "left")
+    nameless = placed["doc_id"].isNull() | F.coalesce(repeated["first"] != placed[key], F.lit(False))
+    number = F.when(nameless, placed[key] + FREE_KEYS).otherwise(placed["doc_id"].cast("long"))
+    return joined.select(*[placed[f"`{c}`"] for c in docs.columns], number.alias(key, metadata=KEY_MARK)), key
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose row is not among the rejected, which have the ``row_id`` as their id."""
-    return docs.join(rejected.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
+    """The documents whose row is not among the rejected, which have the row's key as their id."""
+    return docs.join(rejected.select(F.col("doc_id").alias(key)), key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
-    docs = _keyed(docs)
+    docs, key = _keyed(docs)
     labels = read_source(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return _without(docs, toxicity.score(docs, labels, id_col="row_id").where("score >= 0.5"))
+    return _without(docs, key, toxicity.score(docs, labels, id_col=key).where("score >= 0.5"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are most likely of poor quality go."""
-    docs = _keyed(docs)
+    docs, key = _keyed(docs)
     labels = read_source(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return _without(docs, quality.score(docs, labels, id_col="row_id").where("score < 0.3"))
+    return _without(docs, key, quality.score(docs, labels, id_col=key).where("score < 0.3"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest ``row_id`` stays."""
-    docs = _keyed(docs)
-    return _without(docs, minhash.near_duplicates(docs, id_col="row_id").where(~F.col("kept")))
+    """Of each group of near duplicates the document with the smallest key stays."""
+    docs, key = _keyed(docs)
+    return _without(docs, key, minhash.near_duplicates(docs, id_col=key).where(~F.col("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
