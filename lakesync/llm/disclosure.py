@@ -41,6 +41,9 @@ TOLD = 3.0
 # Different surroundings that a word must disclose the entity in; uneven shares count for less.
 SURROUNDINGS = 3.0
 
+# Places that the copies of a text are dealt to.
+PARTS = 32
+
 # Numbers summed up at a time.
 _BLOCK = 64
 
@@ -157,7 +160,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     terms = saved(disclosing_terms(rows), "terms")
     by_text = rows.select(F.sha2("text", 256).alias("digest"), F.explode(F.array_distinct(_words("text"))).alias("term")) \
         .join(terms, "term").groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("term", "doubt"))).alias("terms"))
-    rows = rows.withColumn("digest", F.sha2("text", 256)).join(by_text, "digest", "left")
+    # Saved, so that Spark knows its size and sends it to the texts while it is small.  Otherwise copies of a
+    # frequent text meet it in several places.
+    by_text = saved(by_text, "terms-by-text").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    rows = rows.withColumns({"digest": F.sha2("text", 256), "part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")})
+    rows = rows.join(by_text, ["digest", "part"], "left")
     rows = with_matches(rows, "__words", WORD, where=F.col("terms").isNotNull())
     disclosing = F.filter("__words", lambda w: F.map_contains_key("terms", F.lower(w.value))
                           & ~F.exists("entities", lambda e: (e.start < w.end) & (w.start < e.end)))
