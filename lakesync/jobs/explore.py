@@ -28,7 +28,7 @@ def materialize_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "scratch")
     rows = source(spark, tables_dir, "order_snapshot").where(F.col("totalprice") > 100).select(
         "id", "importdate", "totalprice")
-    return materialize(spark, rows, ws.table_name("orders_over_100"), ws.path("scratch", "orders_over_100"))
+    return materialize(spark, rows, ws.table_name("orders_over_100"))
 
 
 def select_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from lakesync.operators import aggregates, columns, filters, sampling
 from lakesync.operators.windows import precombine as reduce_per_key
 from lakesync.plans import checks
 from lakesync.plans.lake import LakeTable, bulk_load, lake_table, read_table, upsert
-from lakesync.plans.sync import (
-    discover_fields, full_load, registry, restart_from_beginning, sync_from_feed, widen_schema)
+from lakesync.plans.sync import full_load, registry, restart_from_beginning, sync_from_feed
 from lakesync.session import Workspace, new_workspace
 from lakesync.sources import changes as topic
 from lakesync.sources.tables import register_source, table_scan as scan_table
@@ -178,9 +177,6 @@ def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def synced_labels(spark: SparkSession, tables_dir: str, interval: str | None = None,
                   evolve: bool = False) -> tuple[Workspace, LakeTable]:
     ws, table = load_labels(spark, tables_dir)
-    if evolve:
-        added = discover_fields(spark, label_feed(spark, tables_dir), registry(spark, ws).latest(LABELS.topic))
-        widen_schema(spark, ws, LABELS, added)
     sync_from_feed(spark, ws, table, feed_path(tables_dir, "label_feed"), interval=interval, evolve=evolve)
     return ws, table
 

@@ -14,7 +14,7 @@ from lakesync.operators.filters import DELETE_MARKER, in_range
 from lakesync.operators.windows import precombine
 from lakesync.plans.lake import LakeTable
 from lakesync.sources.changes import is_one_object
-from lakesync.streaming.consumer import consumed_files
+from lakesync.streaming.consumer import consumed_files, plain_path
 
 
 def table_health(df: DataFrame, key: str, ordering: str, marker: str = "sysevent") -> DataFrame:
@@ -206,7 +206,7 @@ def consumer_lag(topic: DataFrame, checkpoint: str, partition: str = "kafka_part
     """
     spark = topic.sparkSession
     consumed = consumed_files(spark, checkpoint)
-    landed = topic.select(partition, offset, arrived, F.col("_metadata.file_path").alias("file"))
+    landed = topic.select(partition, offset, arrived, plain_path(F.col("_metadata.file_path")).alias("file"))
     records = landed.join(consumed, "file", "left").groupBy(partition, offset).agg(
         F.bool_or(F.col("consumed").isNotNull()).alias("consumed"), F.min(arrived).alias(arrived))
     waits = ~F.col("consumed")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SCRATCH: set[tuple[int, str]] = set()
+# Scratch tables of each session.
+_SCRATCH: dict[int, set[str]] = {}
 
 
 def parameterized_query(spark: SparkSession, sql: str, args: Sequence) -> DataFrame:
@@ -18,22 +19,33 @@ def parameterized_query(spark: SparkSession, sql: str, args: Sequence) -> DataFr
     return spark.sql(sql, args=list(args))
 
 
-def _drop_scratch(spark: SparkSession, name: str) -> None:
-    try:
+def drop_scratch_tables(spark: SparkSession) -> None:
+    """Drop the session's scratch tables with their files."""
+    while _SCRATCH.get(id(spark)):
+        spark.sql(f"DROP TABLE IF EXISTS {_SCRATCH[id(spark)].pop()}")
+
+
+def _drop_before_stop(spark: SparkSession) -> None:
+    """Have the session drop its scratch tables before it stops or Python ends."""
+    stop = spark.stop
+
+    def drop_and_stop() -> None:
         if spark.sparkContext._jsc is not None:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    except Exception:  # the session may already be gone at exit
-        pass
+            drop_scratch_tables(spark)
+        stop()
+
+    spark.stop = drop_and_stop
+    atexit.register(drop_and_stop)
 
 
-def materialize(spark: SparkSession, rows: DataFrame, name: str, path: str) -> DataFrame:
+def materialize(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Store a query's result as the named scratch table (replacing it) and read it back.
 
-    The table is dropped when the Python session ends.
+    The table is managed by the catalog and dropped with its files when the session stops.
     """
-    rows.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    key = (id(spark), name)
-    if key not in _SCRATCH:
-        _SCRATCH.add(key)
-        atexit.register(_drop_scratch, spark, name)
+    rows.write.mode("overwrite").format("parquet").saveAsTable(name)
+    if id(spark) not in _SCRATCH:
+        _SCRATCH[id(spark)] = set()
+        _drop_before_stop(spark)
+    _SCRATCH[id(spark)].add(name)
     return spark.table(name)

@@ -8,6 +8,7 @@ micro-batch under the registered schema and upserts it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,10 +71,16 @@ def restart_from_beginning(spark: SparkSession, table: LakeTable) -> str:
 # ---------------------------------------------------------------- labels: landed topic
 
 
-def feed_decoder(schema: T.StructType, spec: TableSpec):
-    """Decode landed topic records into change rows (lake shape) and rejected records."""
+def feed_decoder(schema: T.StructType, spec: TableSpec, widen: Callable[[DataFrame], T.StructType] | None = None):
+    """Decode landed topic records into change rows (lake shape) and rejected records.
+
+    ``widen`` gives the schema to use for a batch, after new fields were registered.
+    """
+
+    base_schema = schema
 
     def decode_batch(batch: DataFrame):
+        schema = widen(batch) if widen else base_schema
         decoded = topic.decode(batch, schema, spec.key)
         rows = topic.valid_rows(decoded, schema, keep=spec.sequence)
         return timestamps_to_string(rows), topic.invalid_rows(decoded, keep=spec.sequence)
@@ -83,16 +90,23 @@ def feed_decoder(schema: T.StructType, spec: TableSpec):
 
 def sync_from_feed(spark: SparkSession, ws: Workspace, table: LakeTable, feed_path: str,
                    interval: str | None = None, checkpoint: str | None = None, evolve: bool = False,
-                   schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> StreamRun:
+                   schema: T.StructType | None = None, max_files_per_trigger: int | None = None,
+                   wanted: Callable[[str], bool] = lambda field: True) -> StreamRun:
     """Consume the table's topic until caught up and upsert every batch.
 
     Invalid records go to the table's quarantine folder.  Without a
-    ``checkpoint`` the one assigned by the latest full load is used.
+    ``checkpoint`` the one assigned by the latest full load is used.  With ``evolve`` each micro-batch is first
+    searched for new fields; those that are ``wanted`` are registered and become nullable text columns.
     """
     spec = table.spec
     schema = schema or registry(spark, ws).latest(spec.topic or spec.name)
+
+    def widen(batch: DataFrame) -> T.StructType:
+        known = registry(spark, ws).latest(spec.topic or spec.name)
+        return widen_schema(spark, ws, spec, [f for f in discover_fields(spark, batch, known) if wanted(f)])
+
     stream = topic.change_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    return run_upsert_stream(table, stream, feed_decoder(schema, spec), checkpoint or stream_checkpoint(spark, table),
+    return run_upsert_stream(table, stream, feed_decoder(schema, spec, widen if evolve else None), checkpoint or stream_checkpoint(spark, table),
                              quarantine=table.quarantine(), evolve=evolve, interval=interval)
 
 

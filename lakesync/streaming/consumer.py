@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.plans.files import list_names, read_text
@@ -78,6 +78,11 @@ def run_upsert_stream(table: LakeTable, stream: DataFrame, decode_batch: BatchDe
     return run
 
 
+def plain_path(path: Column) -> Column:
+    """A file's address without an empty host, which some parts of Spark write and others leave out."""
+    return F.replace(path, F.lit(":///"), F.lit(":/"))
+
+
 def consumed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The topic files whose records a stream has taken, as ``file``, with ``consumed`` true, from its checkpoint.
 
@@ -88,4 +93,4 @@ def consumed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
         return spark.createDataFrame([], "file string, consumed boolean")
     last = json.loads(read_text(spark, f"{checkpoint}/offsets/{max(done)}").strip().splitlines()[-1])["logOffset"]
     entries = spark.read.text(f"{checkpoint}/sources/0").select(F.from_json("value", "path string, batchId bigint").alias("e"))
-    return entries.where(F.col("e.batchId") <= last).select(F.col("e.path").alias("file")).distinct().withColumn("consumed", F.lit(True))
+    return entries.where(F.col("e.batchId") <= last).select(plain_path(F.col("e.path")).alias("file")).distinct().withColumn("consumed", F.lit(True))
