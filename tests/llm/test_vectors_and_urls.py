@@ -46,7 +46,7 @@ def test_links_of_near_duplicate_vectors_are_complete(spark):
     assert found[2].component_id == 0 and found[3].component_id == 1 and found[5].kept and found[1000].n_links == 0
 
 
-def test_links_across_the_parts_of_a_large_label_are_complete(spark, monkeypatch):
+def test_links_across_the_cells_of_a_group_are_complete(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "CELL_ROWS", 50)
     random = np.random.default_rng(5)
     rows = random.normal(size=(700, 8))
@@ -58,19 +58,40 @@ def test_links_across_the_parts_of_a_large_label_are_complete(spark, monkeypatch
     assert [found[i] for i in range(700)] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
 
 
-def test_equal_vectors_are_compared_once_and_all_counted(spark, monkeypatch):
-    compared = []
-    monkeypatch.setattr(neighbour_graph, "CELL_ROWS", 2)
-    monkeypatch.setattr(neighbour_graph, "lay_slices", lambda *a, lay=neighbour_graph.lay_slices: compared.append(len(a[0])) or lay(*a))
+def test_equal_vectors_are_compared_once_and_all_counted(spark):
     kinds = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0]]
     data = [(i, kinds[0 if i < 300 else i % 4], 0) for i in range(400)]
-    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in
-             neighbour_graph.near_duplicate_vectors(spark.createDataFrame(data, SCHEMA)).collect()}
-    assert compared == [4]
+    rows = spark.createDataFrame(data, SCHEMA)
+    distinct = neighbour_graph.distinct_vectors(rows.withColumnRenamed("embedding", "vector")).collect()
+    assert sorted((r.vec_id, r.copies) for r in distinct) == [(0, 325), (301, 25), (302, 25), (303, 25)]
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in neighbour_graph.near_duplicate_vectors(rows).collect()}
     assert found[0] == (349, 0, True) and found[299] == found[301] == found[396] == (349, 0, False)
     assert found[302] == (24, 302, True) and found[399] == (24, 303, False)
 
 
+def test_large_label_with_a_dense_group_and_many_pairs(spark):
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(10_000, 32))
+    rows[:2500] = rows[0] + 0.08 * rows[:2500]
+    rows[3000:3500] = rows[3500:4000] + 0.19 * random.normal(size=(500, 32))
+    unit = rows.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    true = np.concatenate([(unit[at:at + 1000] @ unit.T >= 0.98).sum(axis=1) - 1 for at in range(0, 10_000, 1000)])
+    data = [(i, v.tolist(), 0) for i, v in enumerate(rows)]
+    result = neighbour_graph.near_duplicate_vectors(spark.createDataFrame(data, SCHEMA).repartition(8)).collect()
+    found = np.array([r.n_links for r in sorted(result)])
+    assert (found <= true).all() and true[3000:4000].sum() > 300
+    assert (found[:2500] == true[:2500]).all()
+    assert found[2500:].sum() >= 0.95 * true[2500:].sum()
+
+
+def test_vectors_without_rows_or_ids_and_repeated_ids(spark):
+    assert neighbour_graph.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+    data = [(None, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [1.0, 0.0], 1)]
+    found = sorted(map(tuple, neighbour_graph.near_duplicate_vectors(spark.createDataFrame(data, SCHEMA)).collect()), key=str)
+    assert found == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, False)]
+
+
 def test_the_longest_rule_wins_on_all_subdomains(spark):
     rules = spark.createDataFrame([("com", "/", "block"), ("a.com", "/x", "allow"), ("com", "/x/long", "block")],
                                   "host string, path string, verdict string")
