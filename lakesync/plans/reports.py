@@ -52,6 +52,25 @@ ORDER_CODE_NAMES = {
     "pay_type_name": ("paymenttype", "paymenttype"),
 }
 
+# Order columns that the order fact takes as they are: output name -> order column.
+ORDER_COLUMNS = {
+    "sale_time": "saletime",
+    "pay_time": "paytime",
+    "send_time": "senddate",
+    "pay_type_id": "paymenttype",
+    "order_status_id": "state",
+    "country_id": "countryid",
+    "processcenter_id": "processcenterid",
+    "delivery_warehouse_id": "deliverywarehouse",
+    "channel_track_status_id": "channeltrackstatus",
+    "receive_name": "receivename",
+    "phone": "phone",
+    "city": "city",
+    "zip_code": "zip",
+    "trace_id": "traceid",
+    "product_manager_id": "productmanagerid",
+}
+
 # Staff roles of an order: output name -> order column.
 STAFF_ROLES = {
     "product_manager_name": "productmanagerid",
@@ -132,7 +151,7 @@ def order_fact(orders: DataFrame, shops: DataFrame, codes: DataFrame, rates: Dat
         F.to_date("importdatetime").alias("part_dt"),
         F.col("id").alias("order_id"),
         "importdatetime",
-        "shop_id", "shop_name", "platform_id", "platform_name", "company_id",
+        "shop_id", F.trim("flytdetailshop").alias("shop_name"), "platform_id", "platform_name", "company_id",
         blank_fallback("ebayuserid", "id").alias("customer_id"),
         "pay_amount", "rate", "pay_amount_cn",
         to_money("freight").alias("freight"),
@@ -154,6 +173,12 @@ def order_fact(orders: DataFrame, shops: DataFrame, codes: DataFrame, rates: Dat
         decode("channeltrackstatus", CHANNEL_TRACK_STATUS_LABELS).alias("channel_track_status"),
         decode("ordersourcetype", ORDER_SOURCE_TYPE_LABELS).alias("order_source_type"),
         decode("shipworksstoreid", FULFILMENT_LABELS).alias("is_fba"),
+        *[F.col(column).alias(name) for name, column in ORDER_COLUMNS.items()],
+        or_default("ordertype", "").alias("order_type"),
+        or_default("ordersourcetype", 0).alias("order_source_type_id"),
+        or_default("salesuserid", 0).alias("sales_user_id"),
+        or_default("productspecialerid", 0).alias("product_specialer_id"),
+        or_default("paypaltransactionid", "").alias("paypal_transaction_id"),
         run_time_text(run_timestamp()).alias("ins_date"),
     )
 
