@@ -211,7 +211,7 @@ def test_pages_cover_each_offset_once_in_order(spark, tmp_path):
     from lakesync.plans.state import StateStore
 
     offsets = [5, 1, 9, 12, 3, 7, 20, 15, 2, 11]
-    df = spark.createDataFrame([(o,) for o in offsets], "primaryid bigint")
+    df = spark.createDataFrame([(o, "2024-03-05 01:00:00") for o in offsets], "primaryid bigint, importdatetime string")
     state = StateStore(spark, str(tmp_path / "state"))
     pages = extract.poll_pages(spark, df, ORDERS, state, str(tmp_path / "pages"), page_size=3, last=2)
     got = sorted((r["primaryid"], r["page"], r["final_offset"]) for r in pages.collect())
