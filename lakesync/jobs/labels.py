@@ -420,6 +420,28 @@ SELECT * FROM j WHERE difference IS NOT NULL
 """
 
 
+def lost_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels whose undecodable changes no later change has made up for, to be asked for again at the source."""
+    _, table = synced_labels(spark, tables_dir)
+    return checks.lost_changes(decoded_feed(spark, tables_dir), spark.table(table.name), LABELS.key, LABELS.ordering, LABELS.sequence)
+
+
+_SYNCED_LABEL_ARRIVALS = _LABEL_MERGE.replace("EXCLUDE (kafka_ts, ", "EXCLUDE (").format(
+    drop=", labelsource", decoded=DECODED_LABEL_RECORDS_SQL, columns="labelid, modifytimestamp, kafka_ts")
+
+LOST_LABEL_CHANGES_SQL = f"""
+WITH lake AS (SELECT labelid, max(modifytimestamp) AS version, max(kafka_ts) AS renewed FROM ({_SYNCED_LABEL_ARRIVALS}) GROUP BY labelid),
+bad AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, f.kafka_ts,
+         CASE WHEN regexp_full_match(f.record_key, '[0-9]+') THEN TRY_CAST(f.record_key AS BIGINT) END AS labelid
+  FROM ({DECODED_LABEL_RECORDS_SQL}) d JOIN label_feed f USING (kafka_partition, kafka_offset) WHERE d.reason IS NOT NULL
+)
+SELECT b.labelid, count(*) AS lost_records, min(b.kafka_ts) AS lost_since, max(l.version) AS lake_version
+FROM bad b LEFT JOIN lake l ON l.labelid = b.labelid
+WHERE l.renewed IS NULL OR l.renewed < b.kafka_ts GROUP BY b.labelid
+"""
+
+
 # Arrival times between which the label changes of partition_health are merged, a batch each.
 MERGE_TIMES = (dt.datetime(2020, 12, 9), dt.datetime(2020, 12, 17), dt.datetime(2020, 12, 25))
 

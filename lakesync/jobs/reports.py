@@ -9,7 +9,7 @@ from lakesync.functions import codes, numbers, text, times
 from lakesync.jobs.common import REPORT_AS_OF, REPORT_DAYS, source
 from lakesync.operators import columns, filters, joins, sampling, windows
 from lakesync.operators.aggregates import distinct_count as count_distinct_ids
-from lakesync.plans import reports
+from lakesync.plans import checks, reports
 from lakesync.session import new_workspace
 
 
@@ -98,6 +98,19 @@ def route_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("id").alias("order_id"), "order_manager_id", "order_manager_name", "jiaoji_time")
 
 
+def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes, shops and staff ids of orders that no side table knows: the blanks and missing orders of the order fact."""
+    kinds = {column: kind for kind, column in reports.ORDER_CODE_NAMES.values()}
+    roles = reports.STAFF_ROLES.values()
+    known = source(spark, tables_dir, "code_lookup").select(F.explode(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.when(F.col("kind") == kind, F.col("code").cast("string")).alias("value"))
+        for column, kind in kinds.items()])).alias("k")).select("k.*")
+    staff = source(spark, tables_dir, "staff").select(F.explode(F.array(*[F.lit(c) for c in roles])).alias("column_name"), F.col("userid").cast("string").alias("value"))
+    shops = source(spark, tables_dir, "shops").select(F.lit("flytdetailshop").alias("column_name"), text.match_key("ebayname").alias("value"))
+    references = {c: F.col(c).cast("string") for c in (*kinds, *roles)} | {"flytdetailshop": text.match_key("flytdetailshop")}
+    return checks.unmatched_references(_orders(spark, tables_dir), references, known.unionByName(staff).unionByName(shops), F.to_date("importdatetime"))
+
+
 def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order columns under their report names; the shop name trimmed of spaces."""
     return columns.project_rename(_orders(spark, tables_dir), {
@@ -161,6 +174,11 @@ def refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.write_by_day(spark, rows, ws.path("reports", "refund_report"), "stat_date")
 
 
+def refund_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipped lines per month and how many were refunded within 7, 14, 30 and 60 days; null where it is too early to tell."""
+    return reports.refund_delay(source(spark, tables_dir, "shipments"), source(spark, tables_dir, "refunds"))
+
+
 def fallback_key_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shipment row with its matching delivered refunds (or nulls)."""
     out = joins.fallback_key_join(source(spark, tables_dir, "shipments"), source(spark, tables_dir, "refunds"))

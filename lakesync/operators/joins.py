@@ -92,10 +92,10 @@ def effective_order_id(primary: str = "s_order_id", fallback: str = "i_order_id"
     return empty_fallback(primary, fallback)
 
 
-def delivered_refunds(refunds: DataFrame) -> DataFrame:
+def delivered_refunds(refunds: DataFrame, value: str = "lable_sub") -> DataFrame:
     return refunds.where(F.col("is_delivery") == "yes").select(
         F.col("order_id").alias("refund_order_id"), F.col("product_id").alias("__r_product"),
-        F.col("property_id").alias("__r_property"), "lable_sub")
+        F.col("property_id").alias("__r_property"), value)
 
 
 def fallback_key_join(shipments: DataFrame, refunds: DataFrame) -> DataFrame:

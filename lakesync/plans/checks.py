@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions.times import epoch_seconds, epoch_seconds_of_wall_clock
+from lakesync.functions.times import epoch_seconds, epoch_seconds_of_wall_clock, is_timestamp
 from lakesync.operators.filters import DELETE_MARKER, in_range
 from lakesync.operators.windows import precombine
-from lakesync.plans.lake import LakeTable
+from lakesync.plans.lake import SEQ, LakeTable
 from lakesync.sources.changes import is_one_object
 from lakesync.streaming.consumer import consumed_files, plain_path
 
@@ -213,3 +213,59 @@ def consumer_lag(topic: DataFrame, checkpoint: str, partition: str = "kafka_part
     return records.groupBy(partition).agg(
         F.max(F.when(F.col("consumed"), F.col(offset))).alias("consumed_offset"), F.max(offset).alias("landed_offset"),
         F.count_if(waits).alias("waiting_records"), F.min(F.when(waits, F.col(arrived))).alias("waiting_since"))
+
+
+def compare_columns(source: DataFrame, lake: DataFrame, key: str) -> DataFrame:
+    """Per column of the source: keys found on both sides, how many hold different values, and the lowest such key.
+
+    Each side has one row for a key.  Nulls equal each other, and so do NaNs.  A source timestamp is compared with the
+    time that the lake's text means, to the microsecond; text that means no time differs from every time.
+    """
+    names = [c for c in source.columns if c != key]
+    right = lake.select(key, *[F.col(f"`{c}`").alias(f"__lake_{c}") for c in names])
+    both = source.join(right, key)
+
+    def differs(name: str) -> Column:
+        ours, theirs = F.col(f"`{name}`"), F.col(f"`__lake_{name}`")
+        if is_timestamp(source.schema[name].dataType) and not is_timestamp(lake.schema[name].dataType):
+            meant = theirs.try_cast(source.schema[name].dataType)
+            return ~ours.eqNullSafe(meant) | (meant.isNull() & theirs.isNotNull())
+        return ~ours.eqNullSafe(theirs)
+
+    found = both.agg(F.count(F.lit(1)).alias("compared"), *[
+        F.struct(F.count_if(differs(c)).alias("different"), F.min(F.when(differs(c), F.col(key))).alias("example")).alias(c) for c in names])
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("found")) for c in names])
+    return found.select("compared", F.explode(per_column).alias("c")).select(
+        "c.column_name", "compared", F.col("c.found.different").alias("different"), F.col("c.found.example").alias(f"example_{key}"))
+
+
+def lost_changes(decoded: DataFrame, stored: DataFrame, key: str, ordering: str, sequence: Sequence[str],
+                 record_key: str = "record_key", arrived: str = "kafka_ts") -> DataFrame:
+    """Keys with landed changes that could not be decoded and that no later change has made up for.
+
+    ``stored`` is the lake table with its metadata columns: a row's position names the record that it came from.  A bad
+    record is made up for when the key's stored row comes from a record that arrived at the same time or later.  Bad
+    records that name no key in plain digits share a row with a null key.  Redelivered records count once.
+    """
+    plain = F.when(F.col(record_key).rlike(r"^[0-9]+\z"), F.col(record_key).try_cast("bigint"))
+    bad = decoded.where(~F.col("__valid")).dropDuplicates(list(sequence)).select(plain.alias(key), arrived)
+    named = bad.select(key).distinct()
+    held = stored.join(named, key, "left_semi").groupBy(key).agg(F.max(ordering).alias("lake_version"), F.max(SEQ).alias("__position"))
+    good = decoded.where("__valid").select(F.array(*[F.col(s).cast("bigint") for s in sequence]).alias("__position"), F.col(arrived).alias("__renewed"))
+    held = held.join(good.dropDuplicates(["__position"]), "__position", "left")
+    lost = bad.join(held, key, "left").where(F.col("__renewed").isNull() | (F.col("__renewed") < F.col(arrived)))
+    return lost.groupBy(key).agg(F.count(F.lit(1)).alias("lost_records"), F.min(arrived).alias("lost_since"),
+                                 F.max("lake_version").alias("lake_version"))
+
+
+def unmatched_references(rows: DataFrame, references: Mapping[str, Column], known: DataFrame, day: Column) -> DataFrame:
+    """Values of reference columns that no side table knows, with the rows that hold them and their first and last day.
+
+    ``references`` gives each column's value as text, ``known`` the known values as (``column_name``, ``value``).  Nulls are not
+    checked.  Rows are counted per value before anything is joined, so a value held by most rows costs one row for each task.
+    """
+    values = F.array(*[F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in references.items()])
+    held = rows.select(day.alias("__day"), F.explode(values).alias("r")).where(F.col("r.value").isNotNull())
+    counted = held.groupBy("r.column_name", "r.value").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("__day").alias("first_day"), F.max("__day").alias("last_day"))
+    return counted.join(known, ["column_name", "value"], "left_anti")

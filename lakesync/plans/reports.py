@@ -7,6 +7,7 @@ partition overwrite, so a rerun replaces only the days in its result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ REFUND_REASONS = {
     "defect_orders": "defective",
 }
 
+# Days after shipping within which refunds are counted.
+REFUND_DAYS = (7, 14, 30, 60)
+
 # The code_lookup kinds joined to the order fact: output name -> (kind, order column).
 ORDER_CODE_NAMES = {
     "state_name": ("state", "state"),
@@ -216,6 +220,28 @@ def refund_report(shipments: DataFrame, refunds: DataFrame) -> DataFrame:
     return counts.withColumn("ins_date", run_time_text(run_timestamp()))
 
 
+def refund_delay(shipments: DataFrame, refunds: DataFrame, within: Sequence[int] = REFUND_DAYS) -> DataFrame:
+    """Shipped lines per month, and how many of them were refunded within so many days.
+
+    A line is an order's product and property on a shipping day, platform-fulfilled as in the refund report.  Its delay runs to
+    its first delivered refund on or after that day.  A count that later refunds could still raise is null.
+    """
+    line = ["stat_date", "eo", "product_id", "property_id"]
+    lines = shipped_rows(shipments).where(F.col("is_fba") == "yes").withColumn("eo", effective_order_id()).select(*line).where("eo IS NOT NULL").distinct()
+    days = delivered_refunds(refunds, "refund_time").select(
+        "refund_order_id", "__r_product", "__r_property", F.to_date("refund_time").alias("__refunded")).distinct()
+    cond = ((lines["eo"] == days["refund_order_id"]) & (lines["product_id"] == days["__r_product"])
+            & (lines["property_id"] == days["__r_property"]) & (days["__refunded"] >= lines["stat_date"]))
+    delays = lines.join(days, cond, "left").groupBy(*[lines[c] for c in line]).agg(
+        F.date_diff(F.min("__refunded"), F.col("stat_date")).alias("delay"))
+    month = F.date_format("stat_date", "yyyy-MM").alias("ship_month")
+    counted = delays.groupBy(month).agg(F.count(F.lit(1)).alias("lines"), F.last_day(F.max("stat_date")).alias("__end"),
+                                        *[F.count_if(F.col("delay") <= n).alias(f"refunded_{n}") for n in within])
+    known_until = F.lit(refunds.agg(F.max(F.to_date("refund_time"))).first()[0]).cast("date")
+    return counted.select("ship_month", "lines", *[
+        F.when(F.date_add("__end", n) <= known_until, F.col(f"refunded_{n}")).alias(f"refunded_{n}") for n in within])
+
+
 def product_refund_counts(refunds: DataFrame) -> DataFrame:
     """Distinct refunded orders per product, overall and per reason (a null reason in no bucket)."""
     flags = reason_flags("lable_sub", "order_id", REFUND_REASONS, "other_orders")
