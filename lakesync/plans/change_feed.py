@@ -23,12 +23,16 @@ BEFORE = "before"
 
 @dataclass(frozen=True)
 class Merge:
-    """One merge since the latest full load: its number from 1, the partitions it rewrote and where its changes are."""
+    """One merge since the latest full load: its number from 1, the partitions it rewrote and where its changes are.
+
+    Taking merges back is recorded as one more merge; ``restored`` is the merge after which the table looked the same.
+    """
 
     number: int
     commit_id: str
     partitions: tuple
     changes: str | None
+    restored: int | None = None
 
 
 @dataclass(frozen=True)
@@ -39,20 +43,29 @@ class ChangeFeed:
     def merges(self, after: int = 0) -> list[Merge]:
         names = [n for n in list_names(self.spark, self.root) if n.endswith(".json") and int(n.split(".")[0]) > after]
         found = [json.loads(read_text(self.spark, f"{self.root}/{name}")) for name in names]
-        return [Merge(m["number"], m["commit_id"], tuple(m["partitions"]), m["changes"]) for m in found]
+        return [Merge(m["number"], m["commit_id"], tuple(m["partitions"]), m["changes"], m.get("restored")) for m in found]
 
     def latest(self) -> int:
         """The number of the latest merge, 0 after a full load."""
         return max((int(n.split(".")[0]) for n in list_names(self.spark, self.root) if n.endswith(".json")), default=0)
 
-    def add(self, commit_id: str, partitions: list, changes: str | None) -> None:
+    def add(self, commit_id: str, partitions: list, changes: str | None, restored: int | None = None) -> None:
         """Record a merge; one that is redone after a crash keeps its number."""
         last = self.merges(self.latest() - 1)
         if last and last[-1].commit_id == commit_id:
             return
         number = self.latest() + 1
         write_text(self.spark, f"{self.root}/{number:08d}.json", json.dumps(
-            {"number": number, "commit_id": commit_id, "partitions": partitions, "changes": changes}))
+            {"number": number, "commit_id": commit_id, "partitions": partitions, "changes": changes, "restored": restored}))
+
+    def save_offset(self, offset: int | None) -> None:
+        """Keep the source offset up to which the latest merge brought the table."""
+        write_text(self.spark, f"{self.root}/offsets/{self.latest():08d}", json.dumps(offset))
+
+    def offset(self, merge: int) -> int | None:
+        """The source offset that the table had reached after a merge; None when nothing was polled until then."""
+        reached = [n for n in list_names(self.spark, f"{self.root}/offsets") if n.isdigit() and int(n) <= merge]
+        return json.loads(read_text(self.spark, f"{self.root}/offsets/{reached[-1]}")) if reached else None
 
     def changed_keys(self, key: str, after: int = 0) -> DataFrame | None:
         """Each key that later merges added or replaced, with its stored row before the first of them (null for a new key)."""
@@ -60,8 +73,9 @@ class ChangeFeed:
         if not saved:
             return None
         schema = self.spark.read.parquet(saved[-1].changes).schema  # the latest has every column added since
-        rows = self.spark.read.schema(schema).parquet(*[m.changes for m in saved])
-        numbers = F.create_map(*[x for m in saved for x in (F.lit(m.changes.rsplit("/", 1)[-1]), F.lit(m.number))])
+        first = {m.changes: m.number for m in reversed(saved)}  # a batch that was taken back and merged again has one folder
+        rows = self.spark.read.schema(schema).parquet(*first)
+        numbers = F.create_map(*[x for path, number in first.items() for x in (F.lit(path.rsplit("/", 1)[-1]), F.lit(number))])
         folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
         return (rows.select(key, REPLACED, BEFORE, numbers[folder].alias("merge")).groupBy(key)
                 .agg(F.min_by(BEFORE, "merge").alias(BEFORE), F.bool_or(REPLACED).alias(REPLACED)).where(REPLACED).drop(REPLACED))

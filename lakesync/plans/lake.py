@@ -63,7 +63,7 @@ from lakesync.operators.columns import BATCH_ID, META_PREFIX, PARTITION, RECORD_
 from lakesync.plans.change_feed import BEFORE, REPLACED, ChangeFeed
 from lakesync.plans.change_log import ChangeLog, batch_order
 from lakesync.plans.files import (
-    DEFAULT_PARTITION, dynamic_partition_overwrite, partition_dirs, read_text, write_text)
+    DEFAULT_PARTITION, dynamic_partition_overwrite, list_names, partition_dirs, read_text, write_text)
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.spec import IGNORE_LATE, KEEP, MERGE_ON_READ, TableSpec
@@ -327,7 +327,7 @@ def append_files(rows: DataFrame, table: LakeTable, batch_id: int) -> None:
     spark, spec = rows.sparkSession, table.spec
     part = spec.partition_col
     stored = _conform(with_meta(rows, spec, batch_id, pinned=True, seq=_seq(spec, rows)), spark.table(table.name).schema)
-    listed = F.coalesce(_in_partitions(part, list(catalog_partitions(spark, table))), F.lit(False))
+    listed = F.coalesce(in_partitions(part, list(catalog_partitions(spark, table))), F.lit(False))
     stored.where(listed).write.insertInto(table.name)
     folder = f"{table.admin}/appended/{uuid.uuid4().hex}"
     stored.where(~listed).write.partitionBy(part).parquet(folder)
@@ -432,7 +432,7 @@ def _record(spark: SparkSession, table: LakeTable, commit_id: str, state: str, p
     write_text(spark, f"{table.commits(commit_id)}/{state}.json", json.dumps(record))
 
 
-def _in_partitions(part: str, values: list) -> Column:
+def in_partitions(part: str, values: list) -> Column:
     listed = [v for v in values if v is not None]
     cond = F.col(part).isin(listed) if listed else F.lit(False)
     return cond | F.col(part).isNull() if any(v is None for v in values) else cond
@@ -455,7 +455,7 @@ def upsert(spark: SparkSession, table: LakeTable, changes: DataFrame, batch_id:
     if state == "committed":
         return UpsertResult(batch_id, 0, tuple(partitions), (), redone=False)
     if state == "staged":
-        emptied = _apply_staged(spark, table, commit_id, partitions)
+        emptied = apply_partitions(spark, table, commit_id, partitions)
         return UpsertResult(batch_id, -1, tuple(partitions), tuple(emptied), redone=True)
 
     added = []
@@ -496,7 +496,7 @@ def _merge(spark: SparkSession, table: LakeTable, shaped: DataFrame, batch_id: i
         candidates = best_stored(stored.select(key, "best.*", part), spec).withColumn(INCOMING, F.lit(0))
         decided = resolve_latest(candidates.unionByName(incoming.select(*candidates.columns)), spec)
         effect = _effects(stored, candidates, decided, spec, widened).persist()
-        affected = _partition_values(effect.where("affected").select(part))
+        affected = partition_values(effect.where("affected").select(part))
         if not affected:
             _record(spark, table, commit_id, "committed", [])
             table.change_feed(spark).add(commit_id, [], None)
@@ -504,23 +504,23 @@ def _merge(spark: SparkSession, table: LakeTable, shaped: DataFrame, batch_id: i
 
         # The changed keys' rows before the merge serve both the merge and readers of the change feed.
         keys = effect.where("changed").groupBy(key).agg(F.bool_or(REPLACED).alias(REPLACED))
-        held = _partition_values(effect.where("changed and copies > 0").select(part))
-        before = best_stored(stored_all.where(_in_partitions(part, held)).join(keys.select(key), key, "left_semi"), spec)
+        held = partition_values(effect.where("changed and copies > 0").select(part))
+        before = best_stored(stored_all.where(in_partitions(part, held)).join(keys.select(key), key, "left_semi"), spec)
         before = before.select(key, F.struct(*[F.col(f"`{c}`") for c in schema.names]).alias(BEFORE))
         keys.join(before, key, "left").write.mode("overwrite").parquet(table.changes(commit_id))
         changed = spark.read.parquet(table.changes(commit_id))
 
-        old_kept = stored_all.where(_in_partitions(part, affected)).join(changed.select(key), key, "left_anti")
+        old_kept = stored_all.where(in_partitions(part, affected)).join(changed.select(key), key, "left_anti")
         old = changed.where(F.col(BEFORE).isNotNull()).select(f"{BEFORE}.*").withColumn(INCOMING, F.lit(0))
         new = incoming.join(changed.select(key), key, "left_semi").select(*old.columns)
         # A winner that stays in a partition without changes is there already.
-        winners = resolve_latest(old.unionByName(new), spec).drop(INCOMING).where(_in_partitions(part, affected))
-        _stage(spark, table, old_kept, winners, affected, commit_id, sort)
+        winners = resolve_latest(old.unionByName(new), spec).drop(INCOMING).where(in_partitions(part, affected))
+        stage_partitions(spark, table, old_kept, winners, affected, commit_id, sort)
     finally:
         for df in (incoming, stored, effect):
             if df is not None:
                 df.unpersist()
-    emptied = _apply_staged(spark, table, commit_id, affected)
+    emptied = apply_partitions(spark, table, commit_id, affected)
     return UpsertResult(batch_id, int(stats["n"]), tuple(affected), tuple(emptied))
 
 
@@ -544,12 +544,12 @@ def _effects(stored: DataFrame, best: DataFrame, decided: DataFrame, spec: Table
                          F.bool_or(affected).over(Window.partitionBy(key)).alias("changed"))
 
 
-def _partition_values(rows: DataFrame) -> list:
+def partition_values(rows: DataFrame) -> list:
     """The distinct partition values of one column; their number is bounded by the table's partitions."""
     return sorted((r[0] for r in rows.distinct().collect()), key=lambda v: (v is None, v))
 
 
-def _stage(spark: SparkSession, table: LakeTable, kept: DataFrame, changed: DataFrame, affected: list, commit_id: str,
+def stage_partitions(spark: SparkSession, table: LakeTable, kept: DataFrame, changed: DataFrame, affected: list, commit_id: str,
            sort: bool = False) -> None:
     """Write the new content of the affected partitions to the batch's staging folder."""
     part = table.spec.partition_col
@@ -604,32 +604,37 @@ def _partition_clause(part: str, value) -> str:
     return f"`{part}` = NULL" if value is None else f"`{part}` = '{_sql_text(value)}'"
 
 
-def _apply_staged(spark: SparkSession, table: LakeTable, commit_id: str, affected: list) -> list:
+def apply_partitions(spark: SparkSession, table: LakeTable, commit_id: str, affected: list) -> list:
     """Point each affected partition at its staged folder; drop partitions the merge emptied.
 
     The swap only changes catalog metadata, so the rewritten rows are written
     once, and repeating it after a crash gives the same table.  Partition
     folders it replaces stay on storage, unreferenced.
     """
+    staged = partition_dirs(spark, table.staging(commit_id), table.spec.partition_col)
+    emptied = [p for p in affected if p not in staged]
+    _point_partitions(spark, table, staged, emptied)
+    table.change_feed(spark).add(commit_id, affected, table.changes(commit_id))
+    _record(spark, table, commit_id, "committed", affected)
+    return emptied
+
+
+def _point_partitions(spark: SparkSession, table: LakeTable, folders: dict, emptied: list) -> None:
+    """List partitions in the catalog with the given folders, and drop the emptied ones."""
     part = table.spec.partition_col
-    staged = partition_dirs(spark, table.staging(commit_id), part)
     existing = catalog_partitions(spark, table)
-    for value, location in staged.items():
+    for value, location in folders.items():
         clause = _partition_clause(part, value)
         if value in existing:
             spark.sql(f"ALTER TABLE {table.name} PARTITION ({clause}) SET LOCATION '{_sql_text(location)}'")
         else:
             spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS PARTITION ({clause}) "
                       f"LOCATION '{_sql_text(location)}'")
-    emptied = [p for p in affected if p not in staged]
     for value in emptied:
         spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({_partition_clause(part, value)})")
-    dropped = (_dropped_partitions(spark, table) | set(emptied)) - set(staged)
+    dropped = (_dropped_partitions(spark, table) | set(emptied)) - set(folders)
     _save_dropped(spark, table, dropped)
     spark.catalog.refreshTable(table.name)
-    table.change_feed(spark).add(commit_id, affected, table.changes(commit_id))
-    _record(spark, table, commit_id, "committed", affected)
-    return emptied
 
 
 def _dropped_partitions(spark: SparkSession, table: LakeTable) -> set:
@@ -710,7 +715,7 @@ def compact(spark: SparkSession, table: LakeTable, batch_id: int) -> list[Upsert
         name, batches = planned
         state, partitions = _commit_state(spark, table, name)
         if state == "staged":
-            _apply_staged(spark, table, name, partitions)
+            apply_partitions(spark, table, name, partitions)
         elif state is None:
             done.append(_merge(spark, table, _logged(spark, table, batches), batch_id, name, sort=True))
         log.end_compaction()
@@ -731,21 +736,73 @@ def set_column(spark: SparkSession, table: LakeTable, keys: DataFrame, column: s
         raise ValueError("compact the table and open it as copy-on-write to change stored rows")
     commit_id, stored = uuid.uuid4().hex, spark.table(table.name)
     wrong = stored.where(~F.col(column).eqNullSafe(F.lit(value))).join(keys.select(key).distinct(), key, "left_semi")
-    affected = _partition_values(wrong.select(part))
+    affected = partition_values(wrong.select(part))
     if not affected:
         return UpsertResult(0, 0, (), ())
     whole = F.struct(*[F.col(f"`{c}`") for c in stored.columns])
-    wrong.where(_in_partitions(part, affected)).select(key, F.lit(True).alias(REPLACED), whole.alias(BEFORE)) \
+    wrong.where(in_partitions(part, affected)).select(key, F.lit(True).alias(REPLACED), whole.alias(BEFORE)) \
         .write.parquet(table.changes(commit_id))
     changed = spark.read.parquet(table.changes(commit_id)).select(key).distinct()
-    in_reach = stored.where(_in_partitions(part, affected))
+    in_reach = stored.where(in_partitions(part, affected))
     data_type = stored.schema[column].dataType
-    _stage(spark, table, in_reach.join(changed, key, "left_anti"),
+    stage_partitions(spark, table, in_reach.join(changed, key, "left_anti"),
            in_reach.join(changed, key, "left_semi").withColumn(column, F.lit(value).cast(data_type)), affected, commit_id)
-    emptied = _apply_staged(spark, table, commit_id, affected)
+    emptied = apply_partitions(spark, table, commit_id, affected)
     return UpsertResult(0, changed.count(), tuple(affected), tuple(emptied))
 
 
+def _folders_after(spark: SparkSession, table: LakeTable, merge: int, partitions: set) -> dict:
+    """The folder that each partition had after a merge, None for one that did not exist."""
+    part, merges = table.spec.partition_col, {m.number: m for m in table.change_feed(spark).merges()}
+    found, number = {}, merge
+    while number > 0 and len(found) < len(partitions):
+        one = merges[number]
+        if one.restored is not None:
+            number = one.restored
+            continue
+        wanted = (partitions & set(one.partitions)) - set(found)
+        if wanted:
+            if not list_names(spark, table.staging(one.commit_id)):
+                raise ValueError(f"the files of merge {number} are gone, so the table can't return to it")
+            staged = partition_dirs(spark, table.staging(one.commit_id), part)
+            found.update({p: staged.get(p) for p in wanted})
+        number -= 1
+    loaded = partition_dirs(spark, _latest_load(spark, table)["folder"], part)
+    return {p: found[p] if p in found else loaded.get(p) for p in partitions}
+
+
+def undo_merges(spark: SparkSession, table: LakeTable, merge: int) -> tuple:
+    """Take back every merge after the given one, a number from the change feed, and return the partitions put back.
+
+    Those partitions point to the folders they had before, so no row is rewritten, and partitions that only the later merges
+    brought are dropped.  The feed tells its readers as one more merge which rows changed.  Named batches can be merged
+    again.  Rows written past the merge, by appending or overwriting partitions, aren't recorded and go with their folder.
+    """
+    spec = table.spec
+    key, part = spec.key, spec.partition_col
+    if spec.table_type == MERGE_ON_READ:
+        raise ValueError("merges into a change log can't be taken back")
+    feed, latest = table.change_feed(spark), table.change_feed(spark).latest()
+    if not 0 <= merge <= latest:
+        raise ValueError(f"the table has no merge {merge}; its latest is {latest}")
+    later = feed.merges(merge)
+    touched = {p for m in later for p in m.partitions}
+    then, now = (_folders_after(spark, table, n, touched) for n in (merge, latest))
+    moved = sorted((p for p in touched if then[p] != now[p]), key=lambda v: (v is None, v))
+    if moved:
+        commit_id, stored = uuid.uuid4().hex, spark.table(table.name)
+        keys = feed.changed_keys(key, merge).select(key)
+        held = best_stored(stored.where(in_partitions(part, moved)).join(keys, key, "left_semi"), spec)
+        held = held.select(key, F.struct(*[F.col(f"`{c}`") for c in stored.columns]).alias(BEFORE))
+        keys.join(held, key, "left").select(key, F.lit(True).alias(REPLACED), BEFORE).write.parquet(table.changes(commit_id))
+        _point_partitions(spark, table, {p: then[p] for p in moved if then[p]}, [p for p in moved if not then[p]])
+        feed.add(commit_id, moved, table.changes(commit_id), restored=merge)
+    for one in later:
+        for state in ("committed", "staged"):
+            write_text(spark, f"{table.commits(one.commit_id)}/{state}.json", json.dumps({"load_id": "", "partitions": []}))
+    return tuple(moved)
+
+
 def changes_after(spark: SparkSession, table: LakeTable, merge: int) -> DataFrame:
     """The rows that merges after the given one added or replaced, as stored now, each with ``before``, its old row.
 
@@ -758,5 +815,15 @@ def changes_after(spark: SparkSession, table: LakeTable, merge: int) -> DataFram
     if changed is None:
         return without_meta(stored, part).withColumn(BEFORE, F.lit(None).cast(stored.schema)).limit(0)
     partitions = sorted({p for m in feed.merges(merge) for p in m.partitions}, key=lambda v: (v is None, v))
-    rows = without_meta(stored.where(_in_partitions(part, partitions)), part)
+    rows = without_meta(stored.where(in_partitions(part, partitions)), part)
     return rows.join(changed, key).select(*rows.columns, BEFORE)
+
+
+def removed_after(spark: SparkSession, table: LakeTable, merge: int) -> DataFrame:
+    """The rows, as stored before, whose keys the table lost when merges after the given one took others back."""
+    key, feed, stored = table.spec.key, table.change_feed(spark), spark.table(table.name)
+    changed = feed.changed_keys(key, merge)
+    if changed is None:
+        return without_meta(stored, table.spec.partition_col).limit(0)
+    lost = changed.where(F.col(BEFORE).isNotNull()).join(stored.select(key), key, "left_anti")
+    return without_meta(lost.select(f"{BEFORE}.*"), table.spec.partition_col)

@@ -10,7 +10,7 @@ from lakesync.operators.filters import soft_delete_filter
 from lakesync.operators.joins import daily_rate_join
 from lakesync.plans.change_feed import BEFORE
 from lakesync.plans.files import dynamic_partition_overwrite
-from lakesync.plans.lake import LakeTable, changes_after, read_table
+from lakesync.plans.lake import LakeTable, changes_after, removed_after, read_table
 from lakesync.plans.reports import report_shops
 
 DAY = "part_dt"
@@ -40,7 +40,10 @@ def changed_days(spark: SparkSession, lake: LakeTable, merge: int) -> DataFrame:
     """The import days that orders changed by later merges have now or had before."""
     changes = changes_after(spark, lake, merge)
     times = F.array("importdatetime", F.col(BEFORE).getField("importdatetime"))
-    return changes.select(F.explode(times).alias("t")).where("t is not null").select(F.to_date("t").alias(DAY)).distinct()
+    found = changes.select(F.explode(times).alias("t"))
+    if any(m.restored is not None for m in lake.change_feed(spark).merges(merge)):
+        found = found.unionByName(removed_after(spark, lake, merge).select(F.col("importdatetime").alias("t")))
+    return found.where("t is not null").select(F.to_date("t").alias(DAY)).distinct()
 
 
 def refresh_sales_days(spark: SparkSession, lake: LakeTable, shops: DataFrame, rates: DataFrame, report: str,

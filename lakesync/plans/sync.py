@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lakesync.functions.times import timestamps_to_string
 from lakesync.operators.columns import wire_schema
-from lakesync.plans.lake import LakeTable, bulk_load_with_watermark, lake_table, read_table, to_lake_shape, upsert
+from lakesync.plans.lake import LakeTable, bulk_load_with_watermark, lake_table, read_table, to_lake_shape, undo_merges, upsert
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.sources import changes as topic
@@ -200,6 +200,34 @@ def batch_upsert(spark: SparkSession, table: LakeTable, feed: DataFrame, batch_i
     return read_table(spark, table)
 
 
+def merge_new_changes(spark: SparkSession, table: LakeTable, source: DataFrame, upto: int | None = None, batch_id: int = 1) -> int:
+    """Merge the source's changes above the saved offset, at most ``upto``, as one batch; then save the new offset.
+
+    Returns the number of the merge in the table's change feed, to which ``undo_sync`` can return.
+    """
+    spec, state, feed = table.spec, table.state(spark), table.change_feed(spark)
+    last = state.value(spec.name, spec.offset_column, 0)
+    hi = upper_bound(source if upto is None else source.where(F.col(spec.offset_column) <= upto), spec.offset_column, last)
+    if hi is not None:
+        batch_upsert(spark, table, source.where(above(spec.offset_column, last, hi)), batch_id)
+        feed.save_offset(hi)
+        state.put(spec.name, spec.offset_column, hi)
+    return feed.latest()
+
+
+def undo_sync(spark: SparkSession, table: LakeTable, merge: int) -> tuple:
+    """Return the table and the saved offset to where they were after a merge; the next sync takes up the same changes again.
+
+    Neither the source nor the topic is read.  Repeating it changes nothing.  Returns the partitions put back.
+    """
+    feed, spec = table.change_feed(spark), table.spec
+    offset = feed.offset(merge)
+    moved = undo_merges(spark, table, merge)
+    feed.save_offset(offset)
+    table.state(spark).put(spec.name, spec.offset_column, offset)
+    return moved
+
+
 def typed_change_decoder(spec: TableSpec):
     def decode_batch(batch: DataFrame):
         return lake_changes(batch, spec), None

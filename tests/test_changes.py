@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakesync.operators.aggregates import group_medians
@@ -142,3 +143,50 @@ def test_new_fields_become_columns_in_the_batch_that_brings_them(spark):
     sync.sync_from_feed(spark, ws, table, sync.topic_path(ws, spec), evolve=True, max_files_per_trigger=1, wanted=lambda f: f != "noise")
     found = lake.read_table(spark, table)
     assert sorted(map(tuple, found.select("k", "v", "added").collect())) == [(1, 2, None), (2, 1, "x")] and "noise" not in found.columns
+
+
+def test_merges_are_taken_back_and_can_be_repeated(spark):
+    table = stored(spark, data=TWO_MONTHS)
+    lake.upsert(spark, table, rows(spark, [(1, 6, "Jan", "good")]), 1, commit_id="one")
+    good, files_then = content(spark, table), files(spark, table)
+    bad = rows(spark, [(1, 7, "Jan", "bad"), (9, 1, "Mar", "bad")], seq_start=50)
+    lake.upsert(spark, table, bad, 2, commit_id="two")
+    after_bad = content(spark, table)
+    for moved in (("Jan", "Mar"), ()):
+        assert lake.undo_merges(spark, table, 1) == moved
+        assert content(spark, table) == good and files(spark, table) == files_then
+    assert lake.catalog_partitions(spark, table) == {"Jan", "Feb"}
+    lake.publish(spark, table)
+    assert content(spark, table) == good
+    changed = {r.k: (r.x, r.before.x) for r in lake.changes_after(spark, table, 2).collect()}
+    assert changed == {1: ("good", "bad")}
+    assert [r.k for r in lake.removed_after(spark, table, 2).collect()] == [9]
+    lake.upsert(spark, table, bad, 2, commit_id="two")
+    assert content(spark, table) == after_bad
+    assert {r.k: r.before and r.before.x for r in lake.changes_after(spark, table, 1).collect()} == {1: "good", 9: None}
+    lake.undo_merges(spark, table, 0)
+    assert content(spark, table) == sorted(TWO_MONTHS)
+    with pytest.raises(ValueError):
+        lake.undo_merges(spark, table, 99)
+
+
+def test_an_undone_sync_takes_up_the_same_changes_again(spark):
+    table = stored(spark, SPEC.with_options(offset_column="seq"), data=TWO_MONTHS)
+    source = rows(spark, [(1, 6, "Jan", "one"), (2, 6, "Jan", "two"), (9, 1, "Mar", "three")]).drop("seq") \
+        .withColumn("seq", F.element_at(F.create_map(*[F.lit(x) for x in (1, 10, 2, 20, 9, 30)]), F.col("k").cast("int")).cast("bigint"))
+
+    def offset():
+        return table.state(spark).value(table.spec.name, "seq")
+
+    first = sync.merge_new_changes(spark, table, source, upto=10)
+    before = content(spark, table)
+    sync.merge_new_changes(spark, table, source)
+    after = content(spark, table)
+    assert offset() == 30 and after != before
+    for _ in range(2):
+        sync.undo_sync(spark, table, first)
+        assert offset() == 10 and content(spark, table) == before
+    sync.merge_new_changes(spark, table, source)
+    assert offset() == 30 and content(spark, table) == after
+    sync.undo_sync(spark, table, 0)
+    assert offset() is None and content(spark, table) == sorted(TWO_MONTHS)

@@ -172,11 +172,11 @@ def test_staged_batch_is_redone_after_a_crash(spark, monkeypatch):
     def crash(*args, **kwargs):
         raise RuntimeError("crash during overwrite")
 
-    real = lake._apply_staged
-    monkeypatch.setattr(lake, "_apply_staged", crash)
+    real = lake.apply_partitions
+    monkeypatch.setattr(lake, "apply_partitions", crash)
     with pytest.raises(RuntimeError):
         lake.upsert(spark, table, batch, 1, commit_id="first")
-    monkeypatch.setattr(lake, "_apply_staged", real)
+    monkeypatch.setattr(lake, "apply_partitions", real)
     result = lake.upsert(spark, table, rows(spark, []), 1, commit_id="first")
     assert result.redone
     assert content(spark, table) == [(1, 6, "Jan", "b"), (2, 1, "Feb", "x")]

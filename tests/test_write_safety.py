@@ -72,11 +72,11 @@ def test_a_merge_on_read_table_reads_the_same_before_and_after_compaction(spark)
 def test_a_compaction_that_crashed_is_finished_by_the_next(spark, monkeypatch):
     table = stored(spark, SPEC.with_options(table_type=MERGE_ON_READ))
     lake.upsert(spark, table, rows(spark, [(1, 6, "Jan", "b")]), 1)
-    apply = lake._apply_staged
-    monkeypatch.setattr(lake, "_apply_staged", lambda *args: 1 / 0)
+    apply = lake.apply_partitions
+    monkeypatch.setattr(lake, "apply_partitions", lambda *args: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         lake.compact(spark, table, 2)
-    monkeypatch.setattr(lake, "_apply_staged", apply)
+    monkeypatch.setattr(lake, "apply_partitions", apply)
     lake.upsert(spark, table, rows(spark, [(1, 7, "Jan", "c")]), 3)
     assert content(spark, table) == [(1, 7, "Jan", "c")]
     lake.compact(spark, table, 4)
