@@ -21,7 +21,7 @@ from lakesync.plans.lake import LakeTable, bulk_load_with_watermark, lake_table,
 from lakesync.plans.state import StateStore
 from lakesync.session import Workspace
 from lakesync.sources import changes as topic
-from lakesync.sources.extract import Poll, above, upper_bound, wire_rows
+from lakesync.sources.extract import Poll, above, poll_pages, upper_bound, wire_rows
 from lakesync.spec import TableSpec
 from lakesync.streaming.consumer import StreamRun, run_upsert_stream
 
@@ -167,6 +167,34 @@ def publish_poll(spark: SparkSession, ws: Workspace, spec: TableSpec, source: Da
     return Published(Poll(rows, last, hi), records.where(F.col("poll_hi") == hi).drop("poll_hi"))
 
 
+def page_path(ws: Workspace, spec: TableSpec) -> str:
+    """A paged topic lies beside the plain one, because its readers go by the list of published pages."""
+    return f"{topic_path(ws, spec)}.pages"
+
+
+def publish_pages(spark: SparkSession, ws: Workspace, spec: TableSpec, source: DataFrame, state: StateStore,
+                  page_size: int = 100_000) -> None:
+    """Publish a backlog in pages of whole rows, lowest offsets first, and save the offset after each page.
+
+    A run that breaks off resumes above the saved offset.  A page that was out before its offset was saved is then published
+    again in its own place, so readers miss no change and see none twice.
+    """
+    registry(spark, ws).register(f"{spec.topic or spec.name}.wire", wire_rows(source, spec).schema)
+
+    def deliver(rows: DataFrame) -> None:
+        records = topic.to_records(rows, spec.key, keep=(spec.offset_column,))
+        topic.publish_page(records, page_path(ws, spec), state.value(spec.name, spec.offset_column, 0))
+
+    poll_pages(spark, source, spec, state, ws.path("pages"), page_size, deliver=deliver)
+
+
+def published_changes(spark: SparkSession, ws: Workspace, spec: TableSpec) -> DataFrame:
+    """The changes that readers of a paged topic see, with the page that each came in."""
+    schema = registry(spark, ws).latest(f"{spec.topic or spec.name}.wire")
+    records = topic.read_pages(spark, page_path(ws, spec), f"{spec.offset_column} bigint, key string, value string")
+    return topic.parse_records(records.select("page", "value"), schema).select(*schema.names, "page")
+
+
 def record_decoder(schema: T.StructType):
     """Parse published records back into change rows; they are never malformed."""
 

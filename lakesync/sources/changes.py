@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,28 @@ def read_records(spark: SparkSession, topic_path: str, schema: str) -> DataFrame
     return spark.read.schema(schema).parquet(topic_path)
 
 
+def publish_page(records: DataFrame, topic_path: str, above: int) -> None:
+    """Publish the records above a source offset as one page, in place of any page published from that offset before.
+
+    The page is written to a folder of its own, and readers find it once a small file names that folder.  So they see a page
+    whole or not at all, and publishing it again after a broken run repeats nothing.
+    """
+    folder = f"{topic_path}/pages/{uuid.uuid4().hex}"
+    records.write.parquet(folder)
+    write_text(records.sparkSession, f"{topic_path}/published/{above:020d}.json", json.dumps({"folder": folder}))
+
+
+def read_pages(spark: SparkSession, topic_path: str, schema: str) -> DataFrame:
+    """The records of all published pages with ``page``, counted from 1 in the order of their offsets."""
+    names = [n for n in list_names(spark, f"{topic_path}/published") if n.endswith(".json")]
+    folders = [json.loads(read_text(spark, f"{topic_path}/published/{n}"))["folder"] for n in names]
+    if not folders:
+        return spark.createDataFrame([], schema).withColumn("page", F.lit(0))
+    numbers = spark.createDataFrame([(f.rsplit("/", 1)[-1], i) for i, f in enumerate(folders, 1)], "__folder string, page int")
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows.withColumn("__folder", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)).join(numbers, "__folder").drop("__folder")
+
+
 def parse_records(df: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
     """Parse record values written by ``to_records`` back into typed rows."""
     return df.withColumn(RECORD, F.from_json(F.col(value), schema)).select(

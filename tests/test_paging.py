@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from lakesync.plans import sync
 from lakesync.plans.state import StateStore
 from lakesync.session import new_workspace
 from lakesync.sources import extract
@@ -56,3 +57,21 @@ def test_a_run_that_breaks_off_resumes_with_the_page_it_was_at(spark):
     assert state.value("t", "n") == 20
     extract.poll_pages(spark, backlog(spark, range(1, 36)), SPEC, state, ws.path("pages"), page_size=10, deliver=deliver)
     assert [n for page in delivered if page for n in page] == list(range(1, 36))
+
+
+def test_a_page_published_before_its_offset_was_saved_is_not_repeated(spark):
+    class Killed(StateStore):
+        def put(self, *args, **kwargs):
+            if self.value("t", "n") is not None:
+                raise InterruptedError
+            super().put(*args, **kwargs)
+
+    ws = new_workspace(spark)
+    with pytest.raises(InterruptedError):
+        sync.publish_pages(spark, ws, SPEC, backlog(spark, range(1, 16)), Killed(spark, ws.path("state")), page_size=10)
+    assert sync.published_changes(spark, ws, SPEC).count() == 15
+    # More rows have arrived since: the second page grows to its full size.
+    for _ in range(2):
+        sync.publish_pages(spark, ws, SPEC, backlog(spark, range(1, 36)), StateStore(spark, ws.path("state")), page_size=10)
+        seen = sync.published_changes(spark, ws, SPEC)
+        assert sorted((r.n, r.k, r.v, r.page) for r in seen.collect()) == [(n, f"k{n}", n * 10, (n - 1) // 10 + 1) for n in range(1, 36)]
