@@ -49,7 +49,7 @@ LONGEST_CACHED = 64
 LIBRARY_CHUNKS = 5000
 
 # Characters of text whose new chunks are encoded together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def library_encoder(path: str) -> ChunkEncoder:
+def library_encoder(path: str, cached: int = CACHED_CHUNKS) -> ChunkEncoder:
     """Whole texts by a tokenizer file, without special tokens; their strings in a text are ordinary text.
 
     One encoder stays in a Python worker, so later tasks find its cache filled.
@@ -127,4 +127,4 @@ def library_encoder(path: str) -> ChunkEncoder:
         return ids
 
     lowers = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
-    return ChunkEncoder(encode, pattern, lowers=lowers)
+    return ChunkEncoder(encode, pattern, cached, lowers)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesync.llm.chunks import in_slices
 from lakesync.llm.components import connected_components
 from lakesync.llm.storage import saved
 from lakesync.llm.words import cut_words, mixed, shingles, text_groups
@@ -78,7 +79,7 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (null without words) and ``bands`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = list(_sets(batch.column(1)))
             keys = band_keys(np.array([signature(s) if len(s) else np.zeros(BANDS * BAND_ROWS, np.uint32) for s in sets]).reshape(len(sets), -1))
             yield pa.RecordBatch.from_arrays(
@@ -93,7 +94,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` (binary, sorted 64-bit hashes) of every document with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [s for s in _sets(batch.column(0)) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
@@ -124,7 +125,7 @@ def central_pairs(shared: DataFrame) -> DataFrame:
 def _single_shingles(sets: DataFrame) -> DataFrame:
     """One row for each shingle of each set, with the set's ``root`` and ``size``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for set_id_, root, packed in zip(*(column.to_pylist() for column in batch.columns)):
                 found = np.frombuffer(packed, np.int64)
                 for at in range(0, len(found), 10_000):

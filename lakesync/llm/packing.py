@@ -23,6 +23,9 @@ from lakesync.llm.storage import saved
 
 WINDOW = 4096
 
+# Distinct chunks kept per Python worker; about 60 MB, since packing often shares its workers with the steps before it.
+CACHED_CHUNKS = 250_000
+
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -98,7 +101,7 @@ def encode_tails(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_path)
+        encoder = library_encoder(tokenizer_path, CACHED_CHUNKS)
         tails, full = [0] * window, 0
         for batch in in_slices(batches):
             ids = [found + end for found in encoder.encode_all(batch.column(1))]

@@ -23,6 +23,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.llm.chunks import in_slices
 from lakesync.llm.storage import saved
 
 # The lexicon is learnt from about this many labelled documents at most, chosen by the hash of their ids.
@@ -34,6 +35,9 @@ FIT_DOCS = 50_000
 # Word beginnings of these lengths are candidates besides whole words.
 STEMS = range(4, 8)
 
+# Candidates that a task counts before it sends its counts on.
+COUNTED_ENTRIES = 100_000
+
 # Entries kept, the surest first.
 LEXICON_SIZE = 2000
 
@@ -57,27 +61,36 @@ def _by_hash(labelled: DataFrame, most: int) -> DataFrame:
     return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labelled.count()))) < most)
 
 
+def count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean texts have each word and word beginning; an entry can come several times, with counts to add up."""
+    counts = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        entries = list(counts[0] | counts[1])
+        return pa.RecordBatch.from_arrays([pa.array(entries, pa.binary()), pa.array([counts[1][e] for e in entries], pa.int64()),
+                                           pa.array([counts[0][e] for e in entries], pa.int64())], ["entry", "toxic", "clean"])
+
+    for batch in in_slices(batches):
+        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            words = set((text.as_py() or "").encode().translate(_LETTERS).split())
+            counts[label].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {w + b" " for w in words if len(w) > 2})
+            if len(counts[0]) + len(counts[1]) >= COUNTED_ENTRIES:
+                yield counted()
+                counts = Counter(), Counter()
+    yield counted()
+
+
 def learn_lexicon(labelled: DataFrame) -> list[str]:
     """Words (ending in a space) and word beginnings that mark toxic documents.
 
     ``labelled`` has ``text`` and ``label``.  An entry's surplus in toxic documents must be less
     likely by chance than one in the number of candidates.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = set((text.as_py() or "").encode().translate(_LETTERS).split())
-                counts[label].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {w + b" " for w in words if len(w) > 2})
-        entries = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(entries, pa.binary()), pa.array([counts[1][e] for e in entries], pa.int64()),
-                                          pa.array([counts[0][e] for e in entries], pa.int64())], ["entry", "toxic", "clean"])
-
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if share in (0, 1):
         return []
-    counted = saved(labelled.select("text", "label").mapInArrow(run, "entry binary, toxic long, clean long")
+    counted = saved(labelled.select("text", "label").mapInArrow(count_entries, "entry binary, toxic long, clean long")
                     .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 2"), "lexicon")
     n = F.col("toxic") + F.col("clean")
     surplus = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.when(

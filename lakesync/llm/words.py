@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are cut at a time.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 19
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -49,7 +49,7 @@ def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def _rounded(n: int) -> int:
-    return max(GROUP_BYTES, 1 << n.bit_length())
+    return max(2 * GROUP_BYTES, 1 << n.bit_length())
 
 
 @dataclass(frozen=True)
