@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from lakesync.llm.chunks import SPACED_CHUNKS, ChunkEncoder, in_slices
+from lakesync.llm.chunks import ChunkEncoder, in_slices
 
 # Words with at most one leading space, numbers, other symbols, white space; each match is encoded by itself.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -166,7 +166,7 @@ def text_encoder(ranks_path: str) -> ChunkEncoder:
                 known[piece] = array("I", prefixes.ids()).tobytes()
         return [b"".join([known[m] for m in found]) for found in matches]
 
-    return ChunkEncoder(encode_chunks, SPACED_CHUNKS, cached=350_000)
+    return ChunkEncoder(encode_chunks, cached=350_000)
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

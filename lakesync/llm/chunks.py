@@ -8,7 +8,6 @@ chunks come from the cache.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -17,27 +16,48 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Unicode white space, as the tokenizers' own patterns understand ``\s``.
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Kinds of UTF-8 bytes.  The apostrophe is no punctuation here, since it can begin a contraction.
+LETTER, DIGIT, PUNCTUATION, WHITE, OTHER, UNSURE = range(6)
 
-# ASCII punctuation but the apostrophe, which can begin a contraction.
-PUNCTUATION = r"!-&(-/:-@\[-`{-~"
 
-# Latin letters; anything beyond them stays with its neighbours in one chunk.  The dotted capital I is left
-# out: lower-casing gives it a combining dot, which tokenizers may put with the punctuation that follows.
-LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
+def byte_kinds() -> np.ndarray:
+    """The kind of each byte; ``UNSURE`` are those that may belong to white space beyond ASCII."""
+    kinds = np.full(256, OTHER, np.uint8)
+    for byte in range(0x21, 0x7F):
+        kinds[byte] = LETTER if chr(byte).isalpha() else DIGIT if chr(byte).isdigit() else PUNCTUATION
+    kinds[ord("'")] = OTHER
+    kinds[[0x20, *range(0x09, 0x0E)]] = WHITE
+    kinds[[*range(0x1C, 0x20), *range(0x80, 0xC0), 0xC2, 0xE1, 0xE2, 0xE3]] = UNSURE
+    return kinds
 
-# Words and punctuation runs that begin with at most one space, and white space as byte-level BPE splits it.
-SPACED_CHUNKS = re.compile(
-    rf" ?[{LETTERS}]++(?=[{WHITE}0-9{PUNCTUATION}]|\Z)"
-    rf"| ?[{PUNCTUATION}]++(?=[{WHITE}A-Za-z0-9]|\Z)"
-    rf"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
-# The same without white space, for tokenizers that drop it.
-BARE_CHUNKS = re.compile(
-    rf"[{LETTERS}]++(?=[{WHITE}0-9{PUNCTUATION}]|\Z)"
-    rf"|[{PUNCTUATION}]++(?=[{WHITE}A-Za-z0-9]|\Z)"
-    rf"|[^{WHITE}]+")
+def kinds_of(data: np.ndarray) -> np.ndarray:
+    """The kind of each byte of a text; both bytes of a Latin letter beyond ASCII count as letters."""
+    kinds = KINDS[data]
+    leads = np.flatnonzero((data >= 0xC3) & (data <= 0xC8))
+    leads = leads[~np.isin(data[leads] * np.uint16(256) + data[leads + 1], NO_LETTERS)]
+    kinds[leads] = kinds[leads + 1] = LETTER
+    return kinds
+
+
+def cutting_rules() -> np.ndarray:
+    """Whether a chunk begins at a byte, by the kinds of the byte before it, of itself and of the one after it.
+
+    White space begins one where it surely follows or precedes something else: a tokenizer takes the
+    last white character before a word apart from those before it.  Letters, digits and punctuation
+    begin one after each other.
+    """
+    before, at, after = np.indices((6, 6, 6))
+    beside_white = np.isin(before, [WHITE, UNSURE]) & np.isin(after, [WHITE, UNSURE])
+    return ((at == WHITE) & ~beside_white | (at < WHITE) & (before < WHITE) & (at != before)).reshape(-1)
+
+
+KINDS = byte_kinds()
+BEGINS = cutting_rules()
+
+# The signs for times and divided by, and the dotted capital I: lower-casing gives it a combining dot, which
+# tokenizers may put with the punctuation that follows.
+NO_LETTERS = [0xC397, 0xC3B7, 0xC4B0]
 
 # Distinct chunks kept per Python worker; about 170 MB.
 CACHED_CHUNKS = 700_000
@@ -49,7 +69,7 @@ LONGEST_CACHED = 64
 LIBRARY_CHUNKS = 5000
 
 # Characters of text whose new chunks are encoded together.
-GROUP_CHARS = 500_000
+GROUP_CHARS = 2_000_000
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -59,36 +79,49 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[p
             yield batch.slice(at, rows)
 
 
+def cut(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The chunks of all texts, with the numbers of each text's first chunk and of the one after its last."""
+    data = b"\n".join([b"", *texts, b""])  # a text's neighbours are white space, which tells nothing about its ends
+    sizes = np.array([len(t) for t in texts], np.int64)
+    ends = np.cumsum(sizes + 1)
+    starts = ends - sizes
+    kinds = kinds_of(np.frombuffer(data, np.uint8))
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-2] = BEGINS[36 * kinds[:-2] + 6 * kinds[1:-1] + kinds[2:]]
+    begins[starts] = begins[ends] = True
+    places = np.flatnonzero(begins)
+    chunks = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data))
+    return chunks.dictionary_encode(), np.searchsorted(places, starts), np.searchsorted(places, ends)
+
+
 class ChunkEncoder:
     """Encodes texts as little-endian 32-bit ids, asking ``encode`` only for chunks that are not kept."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], pattern: re.Pattern, cached: int = CACHED_CHUNKS,
-                 lowers: bool = False):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], cached: int = CACHED_CHUNKS, alike: bytes | None = None):
         self.encode = encode
-        self.pattern = pattern
         self.cached = cached
-        self.lowers = lowers  # the tokenizer ignores case, so A-Z need no chunks of their own
+        self.alike = alike  # for each byte the one to take for it, since the tokenizer treats both alike
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if self.lowers:
-            texts = [t.encode().lower().decode() for t in texts]
-        cut = [self.pattern.findall(t) for t in texts]
-        # Each chunk is looked up once; looking up is what costs most.
-        ids = [list(map(self.known.get, chunks)) for chunks in cut]
-        missing = [[i for i, found in enumerate(of) if found is None] for of in ids]
-        new = list({chunks[i] for chunks, places in zip(cut, missing) for i in places})
-        self.known.update(zip(new, self.encode(new)))
-        for chunks, of, places in zip(cut, ids, missing):
-            for i in places:
-                of[i] = self.known[chunks[i]]
-        ids = [b"".join(of) for of in ids]
+        chunks, firsts, ends = cut([t.encode().translate(self.alike) for t in texts])
+        # Each distinct chunk is looked up once for all texts; looking up is what costs most.
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        new = [distinct[i] for i in missing]
+        for i, found in zip(missing, self.encode(new)):
+            ids[i] = found
         # Frequent chunks come early, so those that filled the cache stay.
-        room = self.cached - len(self.known) + len(new)
-        for i, c in enumerate(new):
-            if i >= room or len(c) > LONGEST_CACHED:
-                del self.known[c]
-        return ids
+        for i in missing:
+            if len(self.known) >= self.cached:
+                break
+            if len(distinct[i]) <= LONGEST_CACHED:
+                self.known[distinct[i]] = ids[i]
+        found = pa.array(ids, pa.large_binary()).take(chunks.indices)
+        _, places, data = found.buffers()
+        places = np.frombuffer(places, np.int64)
+        return [data[start:end].to_pybytes() for start, end in zip(places[firsts].tolist(), places[ends].tolist())]
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """The ids of a column of texts, null as empty, a bounded number of characters at a time."""
@@ -111,8 +144,6 @@ def library_encoder(path: str, cached: int = CACHED_CHUNKS) -> ChunkEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    # A tokenizer that gives no ids for white space drops it.
-    pattern = SPACED_CHUNKS if tokenizer.encode(" ", add_special_tokens=False).ids else BARE_CHUNKS
 
     def encode(chunks: list[str]) -> list[bytes]:
         # Many chunks in one request, each told from the others by its number, cost far less than one each.
@@ -126,5 +157,13 @@ def library_encoder(path: str, cached: int = CACHED_CHUNKS) -> ChunkEncoder:
             ids += [encoded[start:end] for start, end in zip([0, *ends], ends)]
         return ids
 
-    lowers = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
-    return ChunkEncoder(encode, pattern, cached, lowers)
+    def same(a: str, b: str) -> bool:
+        return tokenizer.encode(a, add_special_tokens=False).ids == tokenizer.encode(b, add_special_tokens=False).ids
+
+    # Fewer chunks differ where a tokenizer ignores case or drops white space.
+    alike = bytes(range(256))
+    if same("A", "a"):
+        alike = alike.lower()
+    if same(" ", ""):
+        alike = alike.translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
+    return ChunkEncoder(encode, cached, alike)

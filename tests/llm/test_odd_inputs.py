@@ -31,6 +31,35 @@ def test_encoding_by_chunks_equals_the_library_on_random_strings(name):
     assert library_encoder(file(name))(texts) == want
 
 
+class CountedLookups(dict):
+    """A dictionary that counts how often it is asked for a key."""
+
+    lookups = 0
+
+    def get(self, key, default=None):
+        self.lookups += 1
+        return super().get(key, default)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_repeated_word_is_looked_up_once_for_many_texts(name):
+    encoder = library_encoder(file(name), 1000)
+    encoder.known = CountedLookups()
+    texts = ["the same few words, again and again. " * 50] * 100
+    want = array("I", Tokenizer.from_file(file(name)).encode(texts[0], add_special_tokens=False).ids).tobytes()
+    assert encoder(texts) == [want] * 100
+    assert encoder.known.lookups < 20
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_end_where_they_end_whatever_follows_them(name):
+    texts = ["a  ", "b", "", " ", "", "\n\n", "!", "'", "s", "é", "\u0301", "  c\u3000", " d"]
+    library = Tokenizer.from_file(file(name))
+    for some in (texts, texts[::-1], ["", ""], [" "], []):
+        want = [array("I", library.encode(t, add_special_tokens=False).ids).tobytes() for t in some]
+        assert library_encoder(file(name))(some) == want
+
+
 def test_copies_of_a_row_leave_room_for_its_neighbours(spark):
     data = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01])] * 6 + [(i, [1.0, i / 10]) for i in range(2, 7)]
     found = projection_forest.nearest(spark.createDataFrame(data, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
