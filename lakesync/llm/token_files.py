@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakesync.llm.chunks import library_encoder
+from lakesync.llm.chunks import in_slices, library_encoder
 from lakesync.llm.storage import saved
 from lakesync.session import shared_root
 
@@ -32,7 +32,7 @@ CHECKPOINT_IDS = 256
 # A block is closed by the document that brings it to this many ids.
 BLOCK_IDS = 500_000
 
-IDS = "doc_ids array<bigint>, doc_tokens array<bigint>, start long, ids binary"
+IDS = "doc_ids array<bigint>, doc_tokens array<bigint>, start long, ids binary, counts binary"
 BITS = "doc_ids array<bigint>, doc_tokens array<bigint>, start long, n_ids long, checkpoints array<bigint>, bits binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -125,25 +125,31 @@ def _rows(schema: pa.Schema, **columns: list) -> pa.RecordBatch:
 
 
 def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int | None = 0) -> DataFrame:
-    """Blocks of whole documents' ids in the rows' order; ``start`` counts the ids before a block in its partition."""
+    """Blocks of whole documents' ids in the rows' order; ``start`` counts the ids before a block in its partition.
+
+    ``counts`` tells how often each id from 0 on occurs in the block, so that counting does not read the ids again.
+    """
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
     schema = to_arrow_schema(StructType.fromDDL(IDS))
 
+    def block(doc_ids: list[int], found: list[bytes], start: int) -> pa.RecordBatch:
+        ids = b"".join(found)
+        return _rows(schema, doc_ids=[doc_ids], doc_tokens=[[len(x) // 4 for x in found]], start=[start], ids=[ids],
+                     counts=[np.bincount(np.frombuffer(ids, "<u4")).astype(np.uint32).tobytes()])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_path)
         doc_ids, found, held, start = [], [], 0, 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 doc_ids.append(doc_id)
                 found.append(ids + end)
                 held += len(found[-1]) // 4
                 if held >= BLOCK_IDS:
-                    yield _rows(schema, doc_ids=[doc_ids], doc_tokens=[[len(x) // 4 for x in found]], start=[start],
-                                ids=[b"".join(found)])
+                    yield block(doc_ids, found, start)
                     doc_ids, found, held, start = [], [], 0, start + held
         if doc_ids:
-            yield _rows(schema, doc_ids=[doc_ids], doc_tokens=[[len(x) // 4 for x in found]], start=[start],
-                        ids=[b"".join(found)])
+            yield block(doc_ids, found, start)
 
     return docs.mapInArrow(run, IDS)
 
@@ -153,14 +159,14 @@ def id_counts(blocks: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            for counts in batch.column(0):
+                found = np.frombuffer(counts.as_py(), np.uint32)
+                total = np.pad(total, (0, max(0, len(found) - len(total))))
+                total[:len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "n"])
 
-    rows = blocks.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = blocks.select("counts").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
     for r in rows:
         counts[r.id] = r.n
@@ -196,7 +202,7 @@ def write(docs: DataFrame, tokenizer_path: str, path: str | None = None, end_id:
                 yield _rows(schema, doc_ids=[doc_ids.as_py()], doc_tokens=[doc_tokens.as_py()], n_ids=[len(ids)],
                             start=[start.as_py() + starts[part.as_py()]], checkpoints=[checkpoints], bits=[bits])
 
-    blocks.mapInArrow(run, BITS).write.parquet(f"{path}/blocks")
+    blocks.drop("counts").mapInArrow(run, BITS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths) if n], "id long, length int") \
         .coalesce(1).write.parquet(f"{path}/codes")
     return path

@@ -83,6 +83,11 @@ def test_token_files_hold_all_documents_in_order(spark, docs):
         start += len(want)
 
 
+def test_blocks_know_how_often_they_hold_each_id(docs):
+    for block in token_files.encode_blocks(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json")).collect():
+        assert np.frombuffer(block.counts, np.uint32).tolist() == np.bincount(np.frombuffer(block.ids, "<u4")).tolist()
+
+
 def test_an_empty_table_gives_no_tokens(spark, docs):
     path = tokenizer_file("byte_bpe_50k.json")
     assert token_files.read(spark, token_files.write(docs.limit(0), path)).count() == 0
